@@ -1,0 +1,20 @@
+"""Join helpers that keep fact-sized inputs from shuffling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides above this many rows are joined without a broadcast hint,
+# leaving the choice to adaptive execution's runtime size check.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after proving the side holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
+    unhinted so the planner can shuffle it instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
