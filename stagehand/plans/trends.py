@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 from stagehand.operators.joins import bounded_broadcast
 from stagehand.sources.tables import read_stage, read_table
 
-DATED = F.col("hire_datetime").isNotNull()
+
+def _dated() -> F.Column:
+    return F.col("hire_datetime").isNotNull()
 
 
 def hires_by_month_department(hires: DataFrame) -> DataFrame:
     """Hires per UTC calendar month and department id (NULL ids form one group)."""
     return (
-        hires.where(DATED)
+        hires.where(_dated())
         .groupBy(F.trunc(F.to_date("hire_datetime"), "month").alias("month"), "department_id")
         .agg(F.count("id").cast("bigint").alias("n_hires"))
     )
 
 
 def _yearly(hires: DataFrame, dept_required: bool = False) -> DataFrame:
-    h = hires.where(DATED)
+    h = hires.where(_dated())
     if dept_required:
         h = h.where(F.col("department_id").isNotNull())
     return h.groupBy("department_id", F.year("hire_datetime").cast("int").alias("year")).agg(
@@ -85,7 +87,7 @@ def top_jobs_per_department(hires: DataFrame, k: int = 5) -> DataFrame:
 def hires_running_total(hires: DataFrame) -> DataFrame:
     """Daily hires per department with the cumulative total to date."""
     daily = (
-        hires.where(DATED & F.col("department_id").isNotNull())
+        hires.where(_dated() & F.col("department_id").isNotNull())
         .groupBy("department_id", F.to_date("hire_datetime").alias("hire_date"))
         .agg(F.count("id").cast("bigint").alias("n_hires"))
     )
@@ -134,7 +136,7 @@ def quarterly_hiring_forecast(hires: DataFrame, departments: DataFrame) -> DataF
     """
     q_index = (F.year("hire_datetime") * 4 + F.quarter("hire_datetime") - 1).cast("long")
     counts = (
-        hires.where(DATED & F.col("department_id").isNotNull())
+        hires.where(_dated() & F.col("department_id").isNotNull())
         .groupBy("department_id", q_index.alias("t"))
         .agg(F.count("id").cast("double").alias("y"))
     )
