@@ -50,7 +50,11 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same(df, sql: str, folder: str) -> None:
     got, want = spark_rows(df), duck_rows(sql, folder)
-    assert len(got) == len(want), (len(got), len(want))
-    diff_got = [r for r in got if r not in set(want)][:5]
-    diff_want = [r for r in want if r not in set(got)][:5]
-    assert got == want, {"only_spark": diff_got, "only_duckdb": diff_want}
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        diff = {
+            "rows": (len(got), len(want)),
+            "only_spark": [r for r in got if r not in want_set][:5],
+            "only_duckdb": [r for r in want if r not in got_set][:5],
+        }
+        raise AssertionError(diff)
