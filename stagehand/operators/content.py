@@ -156,6 +156,10 @@ def parsed_records(
     )
 
 
+# Why a record does not conform, in the order the checks run.
+RECORD_REASONS = ("unterminated_quote", "too_many_fields", "bad_integer", "bad_timestamp")
+
+
 def _reason_for(feed: Feed) -> F.Column:
     """The first reason, in column order, that a record of ``feed`` does not conform."""
     checks = [
@@ -217,14 +221,22 @@ def object_verdicts(
     chosen = chosen.select("object_id", "target_table")
     stats = object_stats(lines.join(chosen.select("object_id"), "object_id", "left_semi"))
     checked = record_checks(parsed_records(listing, lines, feeds, chosen), feeds)
-    first_bad = checked.where(F.col("reason").isNotNull()).groupBy("object_id").agg(
-        F.min_by(F.struct("reason", "line_pos"), "line_pos").alias("_f")
+    # Aggregated over every record rather than filtered first: a filter on
+    # ``reason`` would be pushed below the projections and re-parse each
+    # line once per column it checks.  Reasons travel as small integer codes
+    # so the aggregate stays a fixed-width hash aggregate.
+    codes = F.array(*[F.lit(r) for r in RECORD_REASONS])
+    bad_at = F.when(F.col("reason").isNotNull(), F.col("line_pos"))
+    first_bad = checked.groupBy("object_id").agg(
+        F.min(bad_at).alias("_pos"),
+        F.min_by(F.array_position(codes, F.col("reason")), bad_at).alias("_code"),
     )
     out = chosen.join(stats.select("object_id", "valid_utf8", "first_bad_pos"), "object_id", "left")
     out = out.join(first_bad, "object_id", "left")
     invalid = F.col("valid_utf8").isNotNull() & ~F.col("valid_utf8")
-    reason = F.when(invalid, F.lit("invalid_utf8")).otherwise(F.col("_f.reason"))
-    bad_pos = F.when(invalid, F.col("first_bad_pos")).otherwise(F.col("_f.line_pos"))
+    decoded = F.coalesce(*[F.when(F.col("_code") == i + 1, F.lit(r)) for i, r in enumerate(RECORD_REASONS)])
+    reason = F.when(invalid, F.lit("invalid_utf8")).otherwise(decoded)
+    bad_pos = F.when(invalid, F.col("first_bad_pos")).otherwise(F.col("_pos"))
     return out.select(
         "object_id",
         "target_table",

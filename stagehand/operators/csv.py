@@ -24,7 +24,8 @@ HIRES = "hired_employees"
 def clean_records(listing: DataFrame, lines: DataFrame, feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> DataFrame:
     """Records of routed valid-UTF-8 objects with no line ending inside quotes."""
     recs = parsed_records(listing, lines, feeds)
-    broken = recs.where(F.col("open_quote")).select("object_id").distinct()
+    # An aggregate, not a filter, so the line split is not repeated by pushdown.
+    broken = recs.groupBy("object_id").agg(F.bool_or("open_quote").alias("_open")).where(F.col("_open"))
     return recs.join(broken, "object_id", "left_anti")
 
 
