@@ -72,15 +72,24 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
     """Ids that are NULL or present more than once, with their row numbers ascending."""
     frames = []
     for name in STAGE_TABLES:
-        grouped = tables[name].groupBy("id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.array_sort(F.collect_list("load_row_number")).alias("row_numbers"),
+        t = tables[name]
+        # Count first (a fixed-width hash aggregate), then gather row numbers
+        # only for the violating ids instead of building a list for every id.
+        bad = (
+            t.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("id").isNull() | (F.col("_n") > 1))
+            .select(F.col("id").alias("_bad_id"))
         )
-        frames.append(
-            grouped.where(F.col("id").isNull() | (F.col("n_rows") > 1)).select(
-                F.lit(name).alias("table_name"), "id", "n_rows", "row_numbers"
+        grouped = (
+            t.join(bad, t["id"].eqNullSafe(F.col("_bad_id")), "left_semi")
+            .groupBy("id")
+            .agg(
+                F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+                F.array_sort(F.collect_list("load_row_number")).alias("row_numbers"),
             )
         )
+        frames.append(grouped.select(F.lit(name).alias("table_name"), "id", "n_rows", "row_numbers"))
     return _union(frames)
 
 
