@@ -70,7 +70,7 @@ def unquote_fields(fields: Column) -> Column:
         inner = F.regexp_extract(f, _QUOTED_PARTS, 1)
         tail = F.regexp_extract(f, _QUOTED_PARTS, 2)
         return F.when(
-            f.rlike(_QUOTED_COMPLETE),
+            f.startswith('"') & f.rlike(_QUOTED_COMPLETE),
             F.concat(F.regexp_replace(inner, '""', '"'), tail),
         ).otherwise(f)
 
@@ -92,5 +92,6 @@ def integer_ok(value: Column | str) -> Column:
 def integer_value(value: Column | str) -> Column:
     """The bigint of conforming integer text ('12.0' is 12), else NULL."""
     v = _col(value)
-    whole = F.regexp_extract(v, r"^([+-]?[0-9]+)", 1)
+    # Once the shape matches, the integer is the text before any '.'.
+    whole = F.substring_index(v, ".", 1)
     return F.when(v.rlike(INTEGER_TEXT), whole.try_cast("bigint"))

@@ -307,11 +307,13 @@ def landed_file_fingerprints(listing: DataFrame, lines: DataFrame) -> DataFrame:
     per_object = listing.select("object_id").join(digests, "object_id", "left").select(
         "object_id", F.coalesce("content_sha256", empty_sha).alias("content_sha256")
     )
-    first = F.min("object_id").over(Window.partitionBy("content_sha256"))
-    return per_object.select(
+    # A map-side-combined minimum per digest, joined back: many objects with
+    # the same content (empty files, say) never meet in one task.
+    first = per_object.groupBy(F.col("content_sha256").alias("_sha")).agg(F.min("object_id").alias("_first"))
+    return per_object.join(first, F.col("content_sha256") == F.col("_sha")).select(
         "object_id",
         "content_sha256",
-        F.when(first < F.col("object_id"), first).alias("duplicate_of"),
+        F.when(F.col("_first") < F.col("object_id"), F.col("_first")).alias("duplicate_of"),
     )
 
 

@@ -28,6 +28,7 @@ from stagehand.functions.calendar import DEFAULT_CLOCK, clock_literal
 from stagehand.functions.routing import DEFAULT_FEEDS, Feed, feed_for, route_key
 from stagehand.operators.content import object_verdicts, parsed_records, typed_records
 from stagehand.operators.events import event_records, event_validation, route_files
+from stagehand.operators.ordering import max_before, positions
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import STAGE_TABLES, read_table, table_path
 
@@ -54,14 +55,14 @@ def _with_archive_names(movable: DataFrame, clock: F.Column, order: list[F.Colum
     """Adds archive_name and archive_key; repeated keys in one bucket get _k suffixes."""
     stem = _stem(F.col("file_name"))
     base = F.concat(F.col("target_table"), F.lit("/"), stem, F.lit("_"), _stamp(clock), F.lit(".csv"))
-    k = F.row_number().over(Window.partitionBy("bucket", "_base").orderBy(*order))
     name = F.when(
         F.col("_k") == 1, F.concat(stem, F.lit("_"), _stamp(clock), F.lit(".csv"))
     ).otherwise(F.concat(stem, F.lit("_"), _stamp(clock), F.lit("_"), F.col("_k").cast("string"), F.lit(".csv")))
+    # Many versions of one key in a batch share a base name; they are numbered
+    # across range slices rather than in one window task.
+    numbered = positions(movable.withColumn("_base", base), ["bucket", "_base"], order, "_k")
     return (
-        movable.withColumn("_base", base)
-        .withColumn("_k", k)
-        .withColumn("archive_name", name)
+        numbered.withColumn("archive_name", name)
         .withColumn("archive_key", F.concat(F.col("target_table"), F.lit("/"), F.col("archive_name")))
         .drop("_base", "_k")
     )
@@ -246,13 +247,11 @@ def out_of_order_loads(status: DataFrame, arrivals: DataFrame, listing: DataFram
     loaded = status.where(F.col("outcome") == "loaded").join(
         arrivals.select("event_id", "received_at"), "event_id"
     ).join(listing.select("object_id", "uploaded_at"), "object_id")
-    w = (
-        Window.partitionBy("target_table")
-        .orderBy("received_at", "event_id", "record_pos")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # One table can hold most loads, so the running maximum is computed over
+    # range slices of the delivery order instead of one window per table.
+    order = ["received_at", "event_id", "record_pos"]
     return (
-        loaded.withColumn("newer_uploaded_at", F.max("uploaded_at").over(w))
+        max_before(loaded, ["target_table"], order, "uploaded_at", "newer_uploaded_at")
         .where(F.col("uploaded_at") < F.col("newer_uploaded_at"))
         .select("event_id", "record_pos", "target_table", "object_id", "uploaded_at", "newer_uploaded_at")
     )

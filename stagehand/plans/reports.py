@@ -10,12 +10,13 @@ but still creates its group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.calendar import in_year
 from stagehand.functions.labels import en_us_keys, label
 from stagehand.operators.joins import bounded_broadcast
+from stagehand.operators.ordering import positions
 from stagehand.sources.tables import read_stage, read_table
 
 QUARTERS = (1, 2, 3, 4)
@@ -314,23 +315,16 @@ def hires_enriched(hires: DataFrame, departments: DataFrame, jobs: DataFrame) ->
 def sorted_by_label(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """The quarterly report with each row's 1-based position in en_US label order.
-
-    The report is bounded by the dimension sizes, so one ordered window over
-    it is cheap.
-    """
+    """The quarterly report with each row's 1-based position in en_US label order."""
     report = hires_by_quarter(hires, departments, jobs, year, ordered=False)
-    w = Window.orderBy(*en_us_keys("department"), *en_us_keys("job"))
-    return report.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return positions(report, [], [*en_us_keys("department"), *en_us_keys("job")])
 
 
 def sorted_by_count(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """The all-years above-the-mean list with each row's position by descending count."""
     report = departments_above_mean(hires, departments, None, ordered=False)
-    w = Window.orderBy(
-        F.desc("total_count"), F.asc_nulls_last("department_id"), F.asc_nulls_last("department_name")
-    )
-    return report.withColumn("position", F.row_number().over(w).cast("bigint"))
+    order = [F.desc("total_count"), F.asc_nulls_last("department_id"), F.asc_nulls_last("department_name")]
+    return positions(report, [], order)
 
 
 def hires_rollup(

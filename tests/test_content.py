@@ -73,6 +73,15 @@ def test_integers(spark, text, value):
         ("31/12/2021 10:00", None),
         ("junk", None),
         ("2021-06-01T24:00:00", None),
+        ("2021-06-01T08:00:00.1234567+01:00", "2021-06-01 07:00:00.123456"),
+        ("2021-06-01T08:00:00.5Z", "2021-06-01 08:00:00.5"),
+        ("2021-06-01 08:00:00.25", "2021-06-01 08:00:00.25"),
+        ("2021-06-01T08:00:00.000001-00:30", "2021-06-01 08:30:00.000001"),
+        ("2021-06-01T08:00:00+25:00", None),
+        ("2021-06-01T08:00:00+05:60", None),
+        ("2021-06-01T08:00:00+0530", None),
+        ("2021-06-01T08:00:00.Z", None),
+        ("", None),
     ],
 )
 def test_iso_to_utc(spark, text, utc):

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from stagehand.plans import ingest as I
-from stagehand.plans.landing import curated_hires_upsert, dimension_snapshot_diff
+from stagehand.plans.landing import _ingested, curated_hires_upsert, dimension_snapshot_diff
 from stagehand.sinks.history import append_once
 
 LISTING = "object_id bigint, bucket string, object_key string, sequencer string, uploaded_at timestamp_ntz"
@@ -164,3 +165,57 @@ def test_curated_upsert_history_and_diff(spark):
     cand = spark.createDataFrame([(1, "A"), (2, "B"), (4, "D")], "id bigint, job_name string")
     diff = {r.id: r.change for r in dimension_snapshot_diff(jobs, cand).collect()}
     assert diff == {1: "same", 2: "renamed", 3: "removed", 4: "added"}
+
+
+def test_out_of_order_loads_match_brute_force(spark, sf001):
+    run = _ingested(spark, sf001, "out_of_order_test", CLOCK)
+    arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet")
+    listing = spark.read.parquet(f"{sf001}/landed_objects.parquet")
+    got = I.out_of_order_loads(run.status(), arrivals, listing)
+    received = {r.event_id: r.received_at for r in arrivals.select("event_id", "received_at").collect()}
+    uploaded = {r.object_id: r.uploaded_at for r in listing.select("object_id", "uploaded_at").collect()}
+    loaded = [r for r in run.status().collect() if r.outcome == "loaded"]
+    loaded.sort(key=lambda r: (received[r.event_id], r.event_id, r.record_pos))
+    want, newest = [], {}
+    for r in loaded:
+        up = uploaded[r.object_id]
+        prior = newest.get(r.target_table)
+        if prior is not None and up < prior:
+            want.append((r.event_id, r.record_pos, r.target_table, r.object_id, up, prior))
+        newest[r.target_table] = up if prior is None else max(prior, up)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+def _late_loads_brute_force(status, received, uploaded):
+    loaded = [r for r in status if r[4] == "loaded"]
+    loaded.sort(key=lambda r: (received[r[0]], r[0], r[1]))
+    want, newest = [], {}
+    for event_id, pos, table, oid, _ in loaded:
+        up, prior = uploaded[oid], newest.get(table)
+        if prior is not None and up < prior:
+            want.append((event_id, pos, table, oid, up, prior))
+        newest[table] = up if prior is None else max(prior, up)
+    return sorted(want)
+
+
+def test_out_of_order_loads_small_cases(spark):
+    base = dt.datetime(2021, 6, 1)
+    rnd = random.Random(5)
+    uploaded = {oid: base + dt.timedelta(hours=rnd.randint(0, 30)) for oid in range(1, 80)}
+    # Several events share one delivery time, so event_id and record_pos decide the order.
+    received = {e: base + dt.timedelta(days=2, minutes=rnd.randint(0, 10)) for e in range(1, 40)}
+    status = []
+    for e in range(1, 40):
+        for pos in range(rnd.randint(1, 3)):
+            table = "jobs" if rnd.random() < 0.8 else "departments"
+            outcome = rnd.choice(["loaded", "loaded", "loaded", "failed", "missing"])
+            status.append((e, pos, table, rnd.randint(1, 79), outcome))
+    status_df = spark.createDataFrame(
+        status, "event_id bigint, record_pos int, target_table string, object_id bigint, outcome string"
+    )
+    arrivals = spark.createDataFrame(list(received.items()), "event_id bigint, received_at timestamp_ntz")
+    listing = spark.createDataFrame(list(uploaded.items()), "object_id bigint, uploaded_at timestamp_ntz")
+    want = _late_loads_brute_force(status, received, uploaded)
+    assert want
+    got = I.out_of_order_loads(status_df, arrivals, listing)
+    assert sorted(tuple(r) for r in got.collect()) == want
