@@ -106,9 +106,18 @@ def unrouted_files(listing: DataFrame, feeds: tuple[Feed, ...] = DEFAULT_FEEDS)
 
 def duplicate_deliveries(arrivals: DataFrame) -> DataFrame:
     """Groups of byte-identical bodies (with a non-empty Records array) delivered twice or more."""
-    p = _parsed(arrivals).where(F.size("_records") > 0)
+    p = (
+        _parsed(arrivals)
+        .where(F.size("_records") > 0)
+        .select("event_id", "received_at", "body", F.sha2("body", 256).alias("_h"))
+    )
+    # Count deliveries per digest first (a small fixed-size key), then gather
+    # event ids only for bodies delivered more than once.  Grouping on the
+    # body itself as well keeps the result exact.
+    repeated = p.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
     return (
-        p.groupBy("body")
+        p.join(repeated, "_h", "left_semi")
+        .groupBy("_h", "body")
         .agg(
             F.min_by("event_id", F.struct("received_at", "event_id")).alias("first_event_id"),
             F.array_sort(F.collect_list("event_id")).alias("event_ids"),
@@ -117,7 +126,7 @@ def duplicate_deliveries(arrivals: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
         .where(F.col("n_deliveries") >= 2)
-        .drop("body")
+        .drop("_h", "body")
     )
 
 
