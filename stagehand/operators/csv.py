@@ -17,6 +17,7 @@ from stagehand.operators.content import (
     routed_objects,
     typed_records,
 )
+from stagehand.session import cut_lineage
 
 HIRES = "hired_employees"
 
@@ -141,6 +142,8 @@ def quarantine_bad_files(
         "object_id", "object_key", "target_table", "reason", "bad_line_pos"
     )
     if quarantine_path is not None:
+        # One row per failing object: computed once, then used for both outputs.
+        bad = cut_lineage(bad)
         (
             lines.join(bad.select("object_id", "object_key", "reason", "bad_line_pos"), "object_id")
             .write.mode("overwrite")

@@ -29,6 +29,7 @@ from stagehand.functions.routing import DEFAULT_FEEDS, Feed, feed_for, route_key
 from stagehand.operators.content import object_verdicts, parsed_records, typed_records
 from stagehand.operators.events import event_records, event_validation, route_files
 from stagehand.operators.ordering import max_before, positions
+from stagehand.session import cut_lineage
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import STAGE_TABLES, read_table, table_path
 
@@ -214,7 +215,7 @@ def latest_file_wins(
     feeds: tuple[Feed, ...] = DEFAULT_FEEDS,
 ) -> DataFrame:
     """The file each table would be replaced with: its last cleanly loading notified file."""
-    movable = archive_keys(arrivals, listing, clock, feeds)
+    movable = cut_lineage(archive_keys(arrivals, listing, clock, feeds))
     verdicts = _verdicts_for(movable, listing, lines, feeds)
     return winners(movable, verdicts, ["received_at", "event_id", "record_pos"]).select(
         "target_table", "event_id", "record_pos", "object_id", "object_key"
@@ -229,7 +230,7 @@ def load_lineage(
     feeds: tuple[Feed, ...] = DEFAULT_FEEDS,
 ) -> DataFrame:
     """Lineage columns of every record of every passing movable file."""
-    movable = archive_keys(arrivals, listing, clock, feeds)
+    movable = cut_lineage(archive_keys(arrivals, listing, clock, feeds))
     verdicts = _verdicts_for(movable, listing, lines, feeds)
     passing = movable.join(verdicts.where(F.col("passed")).select("object_id"), "object_id", "left_semi")
     recs = parsed_records(listing, lines, feeds, passing.select("object_id", "target_table"))

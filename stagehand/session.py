@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall-clock semantics and adaptive execution
 # (runtime broadcast of small join sides, skew splitting, partition coalescing).
@@ -44,3 +44,20 @@ def work_root(spark: SparkSession, job: str) -> str:
             "spark.checkpoint.dir is not set; jobs that write state need a shared folder"
         )
     return f"{base.rstrip('/')}/stagehand/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it back.
+
+    Used where a small intermediate result feeds several branches of a plan,
+    so it is computed once, and where a retried task should not recompute a
+    long lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = checkpoint_dir(spark)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir is not set; cutting lineage needs a shared folder")
+        sc.setCheckpointDir(base)
+    return df.checkpoint()
