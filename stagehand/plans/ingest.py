@@ -13,7 +13,8 @@ Durable state lives under a work folder:
   before anything moves, and reused when the batch is replayed;
 - ``moves/batch=N``: the objects archived by the batch;
 - ``tables/<table>``: versioned snapshots (see ``SnapshotStore``);
-- ``status/batch=N`` and ``skipped/batch=N``: per-record outcomes.
+- ``status/batch=N`` and ``skipped/batch=N``: per-record outcomes;
+- ``outcomes/batch=N``: one JSON status document per notification.
 """
 
 from __future__ import annotations
@@ -196,6 +197,34 @@ def load_status(
     )
 
 
+def event_outcomes(status: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One JSON outcome per notification: its status code and each file's fate.
+
+    ``outcome_json`` looks like
+    ``{"statusCode":500,"body":{"failed":["stage/jobs_b.csv"],"loaded":["stage/jobs_a.csv"]}}``:
+    decoded object keys grouped by outcome, in record order.  Events without
+    records get an empty body.  A notification carries a handful of records,
+    so each event's lists stay small.
+    """
+    keys = event_records(arrivals).select("event_id", "record_pos", "object_key")
+    files = (
+        status.where(F.col("outcome").isNotNull())
+        .join(keys, ["event_id", "record_pos"], "left")
+        .groupBy("event_id", "outcome")
+        .agg(F.array_sort(F.collect_list(F.struct("record_pos", F.coalesce("object_key", F.lit(""))))).alias("_f"))
+        .select("event_id", "outcome", F.transform("_f", lambda f: f.getField("col2")).alias("_keys"))
+    )
+    bodies = files.groupBy("event_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("outcome", "_keys")))).alias("_body")
+    )
+    events = status.groupBy("event_id").agg(F.max("event_status").alias("event_status"))
+    doc = F.struct(
+        F.col("event_status").alias("statusCode"),
+        F.coalesce(F.col("_body"), F.create_map().cast("map<string,array<string>>")).alias("body"),
+    )
+    return events.join(bodies, "event_id", "left").select("event_id", F.to_json(doc).alias("outcome_json"))
+
+
 def winners(movable: DataFrame, verdicts: DataFrame, order: list[str]) -> DataFrame:
     """Per target table, the last passing movable file in ``order``."""
     passing = movable.join(verdicts.where(F.col("passed")).select("object_id"), "object_id", "left_semi")
@@ -388,6 +417,9 @@ def ingest_batch(
     )
     status = load_status(arrivals, listing, movable, verdicts, feeds)
     status.write.mode("overwrite").parquet(run.path("status", batch_id))
+    event_outcomes(run.spark.read.parquet(run.path("status", batch_id)), arrivals).write.mode("overwrite").json(
+        run.path("outcomes", batch_id)
+    )
     skipped = status.where(F.col("outcome").startswith("skipped") | (F.col("outcome") == "invalid_record"))
     skipped.write.mode("overwrite").json(run.path("skipped", batch_id))
     for row in skipped.groupBy("outcome").count().collect():

@@ -219,3 +219,36 @@ def test_out_of_order_loads_small_cases(spark):
     assert want
     got = I.out_of_order_loads(status_df, arrivals, listing)
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_event_outcome_documents(spark):
+    status = spark.createDataFrame(
+        [
+            (1, 0, "jobs", 5, "loaded", 500),
+            (1, 1, "jobs", 6, "failed", 500),
+            (1, 2, None, None, "skipped_no_feed", 500),
+            (2, None, None, None, None, 400),
+        ],
+        "event_id bigint, record_pos int, target_table string, object_id bigint, outcome string, event_status int",
+    )
+
+    def rec(key):
+        return {"s3": {"bucket": {"name": "landing"}, "object": {"key": key}}}
+
+    body = json.dumps({"Records": [rec("stage/jobs_a.csv"), rec("stage/jobs%20b.csv"), rec("stage/notes.txt")]})
+    arrivals = spark.createDataFrame(
+        [(1, dt.datetime(2021, 6, 2), body), (2, dt.datetime(2021, 6, 2), "{}")],
+        "event_id bigint, received_at timestamp_ntz, body string",
+    )
+    got = {r.event_id: json.loads(r.outcome_json) for r in I.event_outcomes(status, arrivals).collect()}
+    assert got == {
+        1: {
+            "statusCode": 500,
+            "body": {
+                "loaded": ["stage/jobs_a.csv"],
+                "failed": ["stage/jobs b.csv"],
+                "skipped_no_feed": ["stage/notes.txt"],
+            },
+        },
+        2: {"statusCode": 400, "body": {}},
+    }
