@@ -37,6 +37,28 @@ class Feed:
         return r"(?s)\A(?:" + body + r")\z"
 
 
+# A column whose lower-cased name contains this text holds timestamps, which
+# are parsed to UTC whatever the feed.
+DATETIME_NAME_MARK = "datetime"
+
+
+def column_kinds(names: tuple[str, ...], integer_columns: tuple[str, ...] = ()) -> tuple[tuple[str, str], ...]:
+    """Kinds of a feed's columns, bound by position.
+
+    Names containing 'datetime' (any case) are timestamps; the declared
+    integer columns are bigint; everything else is text.
+    """
+    kinds = []
+    for name in names:
+        if DATETIME_NAME_MARK in name.lower():
+            kinds.append((name, "timestamp"))
+        elif name in integer_columns:
+            kinds.append((name, "bigint"))
+        else:
+            kinds.append((name, "string"))
+    return tuple(kinds)
+
+
 # The three feeds of the HR landing bucket, in matching order.  Patterns are
 # matched against the file name with the landing prefix removed.
 DEFAULT_FEEDS: tuple[Feed, ...] = (
@@ -44,25 +66,22 @@ DEFAULT_FEEDS: tuple[Feed, ...] = (
         "departments",
         r"^departments_.*\.csv$",
         False,
-        (("id", "bigint"), ("department_name", "string")),
+        column_kinds(("id", "department_name"), ("id",)),
     ),
     Feed(
         "hired_employees",
         r"^hired_employees_.*\.csv$",
         False,
-        (
-            ("id", "bigint"),
-            ("employee_name", "string"),
-            ("hire_datetime", "timestamp"),
-            ("department_id", "bigint"),
-            ("job_id", "bigint"),
+        column_kinds(
+            ("id", "employee_name", "hire_datetime", "department_id", "job_id"),
+            ("id", "department_id", "job_id"),
         ),
     ),
     Feed(
         "jobs",
         r"^jobs.*\.csv$",
         False,
-        (("id", "bigint"), ("job_name", "string")),
+        column_kinds(("id", "job_name"), ("id",)),
     ),
 )
 

@@ -81,3 +81,16 @@ def test_duplicates_and_latency(spark):
     assert len(dup) == 1 and dup[0].event_ids == [1, 2] and dup[0].first_event_id == 1
     lat = E.arrival_latency_by_day(arrivals).collect()[0]
     assert lat.n_records == 2 and lat.max_latency_s == 7260.0 and lat.n_late == 2
+
+
+def test_column_kinds_follow_names():
+    from stagehand.functions.routing import column_kinds
+
+    kinds = column_kinds(("id", "Start_DateTime", "hire_datetime", "name", "job_id"), ("id", "job_id"))
+    assert kinds == (
+        ("id", "bigint"),
+        ("Start_DateTime", "timestamp"),
+        ("hire_datetime", "timestamp"),
+        ("name", "string"),
+        ("job_id", "bigint"),
+    )
