@@ -69,6 +69,29 @@ def test_clusters_match_union_find(spark):
     assert got == _brute_clusters(rows)
 
 
+def test_long_chain_settles_into_one_cluster(spark):
+    # Made-up rows forming one chain: row k shares its id with row k+1 when k
+    # is even, and its name and hire time with row k+1 when k is odd.  Row
+    # numbers fall along the chain, so the smallest one starts at the far end.
+    length = 200
+    rows = []
+    for k in range(length):
+        rid = k // 2 if k % 2 == 0 else (k - 1) // 2
+        pair = (k + 1) // 2
+        rows.append(
+            (
+                10_000 + rid,
+                f"person {pair}",
+                dt.datetime(2021, 1, 1) + dt.timedelta(minutes=pair),
+                1, 1, "f", dt.datetime(2021, 1, 1), length - k,
+            )
+        )
+    df = spark.createDataFrame(rows, HIRES)
+    got = {r.load_row_number: (r.cluster_id, r.cluster_size) for r in employee_duplicate_clusters(df).collect()}
+    assert got == _brute_clusters(rows)
+    assert set(got.values()) == {(1, length)}
+
+
 def test_audit_sample_counts(spark, sf001):
     hires = read_table(spark, sf001, "hired_employees")
     sample = audit_sample_per_department(hires, per_department=20)
