@@ -287,6 +287,41 @@ def out_of_order_loads(status: DataFrame, arrivals: DataFrame, listing: DataFram
     )
 
 
+def superseded_failures(status: DataFrame, listing: DataFrame) -> DataFrame:
+    """Failed files whose bucket and key were later uploaded again and loaded.
+
+    A failed record is superseded when a version of the same bucket and key
+    with a greater sequencer loaded cleanly; such files can be cleared from a
+    quarantine list.  Loaded versions are reduced to the newest one per key
+    first (a map-side combined aggregate), so a key uploaded many times meets
+    its failures as one row.  ``superseded_by`` is that newest loaded version.
+    """
+    versions = listing.select("object_id", "bucket", "object_key", "sequencer")
+    failed = status.where(F.col("outcome") == "failed").join(versions, "object_id")
+    newest_loaded = (
+        status.where(F.col("outcome") == "loaded")
+        .select("object_id")
+        .join(versions, "object_id")
+        .groupBy("bucket", "object_key")
+        .agg(F.max_by(F.struct("sequencer", "object_id"), "sequencer").alias("_n"))
+    )
+    return (
+        failed.join(newest_loaded, ["bucket", "object_key"])
+        .where(F.col("_n.sequencer") > F.col("sequencer"))
+        .select(
+            "event_id",
+            "record_pos",
+            "target_table",
+            "object_id",
+            "bucket",
+            "object_key",
+            "sequencer",
+            F.col("_n.object_id").alias("superseded_by"),
+            F.col("_n.sequencer").alias("superseded_by_sequencer"),
+        )
+    )
+
+
 def snapshot_rows(
     listing: DataFrame,
     lines: DataFrame,

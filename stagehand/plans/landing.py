@@ -189,6 +189,13 @@ def run_out_of_order_loads(spark: SparkSession, folder: str, clock: dt.datetime
     return I.out_of_order_loads(run.status(), arrivals, listing)
 
 
+def run_failed_file_superseded(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Failed files of a load whose key was later uploaded again and loaded."""
+    _, listing, _ = _landing(spark, folder)
+    run = _ingested(spark, folder, "failed_file_superseded", clock)
+    return I.superseded_failures(run.status(), listing)
+
+
 # Loads ----------------------------------------------------------------------------
 
 

@@ -252,3 +252,59 @@ def test_event_outcome_documents(spark):
         },
         2: {"statusCode": 400, "body": {}},
     }
+
+
+STATUS = "event_id bigint, record_pos int, target_table string, object_id bigint, outcome string, event_status int"
+
+
+def _brute_superseded(status_rows, listing_rows):
+    by_id = {r[0]: r for r in listing_rows}
+    out = set()
+    for ev, pos, table, oid, outcome, _ in status_rows:
+        if outcome != "failed":
+            continue
+        _, bucket, key, seq, _ = by_id[oid]
+        later = [
+            by_id[o] for _, _, _, o, oc, _ in status_rows
+            if oc == "loaded" and by_id[o][1] == bucket and by_id[o][2] == key and by_id[o][3] > seq
+        ]
+        if later:
+            newest = max(later, key=lambda r: r[3])
+            out.add((ev, pos, table, oid, bucket, key, seq, newest[0], newest[3]))
+    return out
+
+
+def test_superseded_failures_match_brute_force(spark):
+    # Made-up listing: a key fixed by a later upload, one fixed twice, one loaded
+    # before it failed, the same key in another bucket, and a failure that was
+    # never loaded again.
+    t = dt.datetime(2022, 1, 1)
+    listing = [
+        (1, "b1", "stage/jobs_a.csv", "01", t),
+        (2, "b1", "stage/jobs_a.csv", "02", t),
+        (3, "b1", "stage/jobs_c.csv", "01", t),
+        (4, "b1", "stage/jobs_c.csv", "02", t),
+        (5, "b1", "stage/jobs_c.csv", "03", t),
+        (6, "b1", "stage/jobs_b.csv", "01", t),
+        (7, "b1", "stage/jobs_b.csv", "02", t),
+        (8, "b2", "stage/jobs_a.csv", "01", t),
+        (9, "b1", "stage/jobs_d.csv", "01", t),
+        (10, "b1", "stage/jobs_d.csv", "02", t),
+    ]
+    status = [
+        (1, 0, "jobs", 1, "failed", 500),
+        (2, 0, "jobs", 2, "loaded", 200),
+        (3, 0, "jobs", 3, "failed", 500),
+        (3, 1, "jobs", 4, "loaded", 500),
+        (4, 0, "jobs", 5, "loaded", 200),
+        (5, 0, "jobs", 6, "loaded", 200),
+        (6, 0, "jobs", 7, "failed", 500),
+        (7, 0, "jobs", 8, "failed", 500),
+        (8, 0, "jobs", 9, "failed", 500),
+        (9, 0, "jobs", 10, "missing", 500),
+        (9, 1, None, None, "skipped_no_feed", 500),
+    ]
+    got = I.superseded_failures(spark.createDataFrame(status, STATUS), spark.createDataFrame(listing, LISTING))
+    rows = {tuple(r) for r in got.collect()}
+    assert rows == _brute_superseded(status, listing)
+    assert {(r[3], r[7]) for r in rows} == {(1, 2), (3, 5)}
