@@ -140,6 +140,52 @@ def archive_move(listing: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
+def archive_reconcile(listing: DataFrame, moves: DataFrame, feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> DataFrame:
+    """Objects whose archive moves disagree with the bucket listing, one row per issue.
+
+    ``issue`` is ``never_moved`` (a routed object under the landing prefix
+    that no move names), ``moved_more_than_once``, ``not_listed`` (a move
+    naming no listed object) or ``shared_archive_key`` (one archive key given
+    to more than one object, so the later copy overwrote the earlier).  Moves
+    are reduced per archive key and per object with map-side combined
+    aggregates before they meet the listing, so an object or key named by
+    many moves arrives as one row.
+    """
+    _, table, _ = route_key(F.col("object_key"), feeds)
+    listed = listing.select(
+        F.col("object_id").alias("_lo"), F.col("bucket").alias("_lb"), "object_key", table.alias("target_table")
+    )
+    key_use = moves.groupBy("bucket", "archive_key").agg(F.count_distinct("object_id").alias("_owners"))
+    per_object = (
+        moves.join(key_use, ["bucket", "archive_key"])
+        .groupBy("object_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("times_moved"),
+            F.first("bucket", ignorenulls=True).alias("_mb"),
+            F.min("archive_key").alias("archive_key"),
+            F.max((F.col("_owners") > 1).cast("int")).alias("_shared"),
+        )
+    )
+    both = listed.join(per_object, F.col("_lo") == F.col("object_id"), "full_outer")
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("_lo").isNull(), F.lit("not_listed")),
+            F.when(F.col("target_table").isNotNull() & F.col("object_id").isNull(), F.lit("never_moved")),
+            F.when(F.col("times_moved") > 1, F.lit("moved_more_than_once")),
+            F.when(F.col("_shared") == 1, F.lit("shared_archive_key")),
+        )
+    )
+    return both.select(
+        F.coalesce("_lo", "object_id").alias("object_id"),
+        F.coalesce("_lb", "_mb").alias("bucket"),
+        "object_key",
+        "target_table",
+        F.coalesce("times_moved", F.lit(0).cast("bigint")).alias("times_moved"),
+        "archive_key",
+        F.explode(issues).alias("issue"),
+    )
+
+
 def _verdicts_for(movable: DataFrame, listing: DataFrame, lines: DataFrame, feeds) -> DataFrame:
     objects = movable.select("object_id", "target_table").distinct()
     return object_verdicts(listing, lines, feeds, objects).select("object_id", "passed", "reason")

@@ -196,6 +196,13 @@ def run_failed_file_superseded(spark: SparkSession, folder: str, clock: dt.datet
     return I.superseded_failures(run.status(), listing)
 
 
+def run_archive_reconcile(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """After a load, the objects whose archive moves disagree with the bucket listing."""
+    _, listing, _ = _landing(spark, folder)
+    run = _ingested(spark, folder, "archive_reconcile", clock)
+    return I.archive_reconcile(listing, run.moved_objects())
+
+
 # Loads ----------------------------------------------------------------------------
 
 

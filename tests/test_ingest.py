@@ -308,3 +308,39 @@ def test_superseded_failures_match_brute_force(spark):
     rows = {tuple(r) for r in got.collect()}
     assert rows == _brute_superseded(status, listing)
     assert {(r[3], r[7]) for r in rows} == {(1, 2), (3, 5)}
+
+
+def test_archive_reconcile_finds_each_issue(spark):
+    # Made-up listing and moves log: a routed object never moved, one moved
+    # twice, a move naming an unlisted object, two objects given one archive
+    # key, an unrouted object left alone, and an object moved once as it should.
+    t = dt.datetime(2022, 1, 1)
+    listing = [
+        (1, "b1", "stage/jobs_a.csv", "01", t),
+        (2, "b1", "stage/jobs_b.csv", "01", t),
+        (3, "b1", "stage/jobs_c.csv", "01", t),
+        (4, "b1", "stage/jobs_c.csv", "02", t),
+        (5, "b1", "stage/notes.txt", "01", t),
+        (6, "b1", "stage/jobs_d.csv", "01", t),
+        (7, "b1", "other/jobs_e.csv", "01", t),
+    ]
+    moves = [
+        (2, "b1", "jobs/jobs_b_20220101-000000.csv"),
+        (2, "b1", "jobs/jobs_b_20220102-000000.csv"),
+        (3, "b1", "jobs/jobs_c_20220101-000000.csv"),
+        (4, "b1", "jobs/jobs_c_20220101-000000.csv"),
+        (6, "b1", "jobs/jobs_d_20220101-000000.csv"),
+        (99, "b1", "jobs/jobs_z_20220101-000000.csv"),
+    ]
+    got = I.archive_reconcile(
+        spark.createDataFrame(listing, LISTING),
+        spark.createDataFrame(moves, "object_id bigint, bucket string, archive_key string"),
+    )
+    rows = {(r.object_id, r.issue, r.times_moved) for r in got.collect()}
+    assert rows == {
+        (1, "never_moved", 0),
+        (2, "moved_more_than_once", 2),
+        (3, "shared_archive_key", 1),
+        (4, "shared_archive_key", 1),
+        (99, "not_listed", 1),
+    }
