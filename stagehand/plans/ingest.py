@@ -368,6 +368,52 @@ def superseded_failures(status: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def table_freshness(status: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per stage table, how far its current snapshot trails the newest file routed to it.
+
+    The current snapshot comes from the last loaded record in delivery order
+    (received_at, event_id, record_pos).  ``lag_seconds`` is the time between
+    its delivery and the newest delivery routed to the table, and the counts
+    say how many routed records arrived after it and how many of those failed
+    or named a missing object.  A table that never loaded has NULL load
+    columns and counts every routed record.  Every step is an aggregate per
+    table combined map-side, so a table receiving most files is never
+    gathered in one task.
+    """
+    routed = status.where(F.col("target_table").isNotNull()).join(
+        arrivals.select("event_id", "received_at"), "event_id"
+    )
+    order = F.struct("received_at", "event_id", "record_pos")
+    last_load = (
+        routed.where(F.col("outcome") == "loaded")
+        .groupBy("target_table")
+        .agg(F.max(order).alias("_last"))
+    )
+    after = F.col("_last").isNull() | (order > F.col("_last"))
+    bad = F.col("outcome").isin("failed", "missing")
+    per_table = (
+        routed.join(last_load, "target_table", "left")
+        .groupBy("target_table")
+        .agg(
+            F.max("_last").alias("_last"),
+            F.max("received_at").alias("newest_notified_at"),
+            F.count(F.when(after, F.lit(1))).cast("bigint").alias("records_since_load"),
+            F.count(F.when(after & bad, F.lit(1))).cast("bigint").alias("failed_since_load"),
+        )
+    )
+    last_at = F.col("_last.received_at")
+    return per_table.select(
+        "target_table",
+        last_at.alias("last_loaded_at"),
+        F.col("_last.event_id").alias("last_loaded_event_id"),
+        "newest_notified_at",
+        ((F.unix_micros(F.col("newest_notified_at").cast("timestamp")) - F.unix_micros(last_at.cast("timestamp")))
+         / F.lit(1_000_000.0)).alias("lag_seconds"),
+        "records_since_load",
+        "failed_since_load",
+    )
+
+
 def snapshot_rows(
     listing: DataFrame,
     lines: DataFrame,

@@ -203,6 +203,13 @@ def run_archive_reconcile(spark: SparkSession, folder: str, clock: dt.datetime =
     return I.archive_reconcile(listing, run.moved_objects())
 
 
+def run_stage_table_freshness(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
+    """After a load, how far each stage table trails the newest file routed to it."""
+    arrivals, _, _ = _landing(spark, folder)
+    run = _ingested(spark, folder, "stage_table_freshness", clock)
+    return I.table_freshness(run.status(), arrivals)
+
+
 # Loads ----------------------------------------------------------------------------
 
 

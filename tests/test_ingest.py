@@ -5,6 +5,7 @@ import json
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stagehand.plans import ingest as I
@@ -344,3 +345,43 @@ def test_archive_reconcile_finds_each_issue(spark):
         (4, "shared_archive_key", 1),
         (99, "not_listed", 1),
     }
+
+
+def test_table_freshness_against_brute_force(spark):
+    # Made-up deliveries: jobs loads then fails twice, departments only fails,
+    # and hires load last in the same event as a failure of an earlier record.
+    t = dt.datetime(2022, 3, 1, 8, 0, 0)
+    arrivals = [(e, t + dt.timedelta(minutes=10 * e, microseconds=250 * e), "{}") for e in range(1, 7)]
+    status = [
+        (1, 0, "jobs", 1, "loaded", 200),
+        (2, 0, "jobs", 2, "loaded", 200),
+        (3, 0, "jobs", 3, "failed", 500),
+        (4, 0, "jobs", 4, "missing", 500),
+        (4, 1, "departments", 5, "failed", 500),
+        (5, 0, "hired_employees", 6, "failed", 500),
+        (5, 1, "hired_employees", 7, "loaded", 500),
+        (6, 0, None, None, "skipped_no_feed", 200),
+    ]
+    got = {
+        r.target_table: r
+        for r in I.table_freshness(
+            spark.createDataFrame(status, STATUS),
+            spark.createDataFrame(arrivals, "event_id bigint, received_at timestamp_ntz, body string"),
+        ).collect()
+    }
+    at = {e: ts for e, ts, _ in arrivals}
+    for table in ("jobs", "departments", "hired_employees"):
+        recs = sorted((at[e], e, p, o) for e, p, tt, _, o, _ in status if tt == table)
+        loaded = [r for r in recs if r[3] == "loaded"]
+        last = loaded[-1] if loaded else None
+        since = [r for r in recs if last is None or r[:3] > last[:3]]
+        row = got[table]
+        assert row.newest_notified_at == recs[-1][0]
+        assert row.records_since_load == len(since)
+        assert row.failed_since_load == sum(r[3] in ("failed", "missing") for r in since)
+        if last is None:
+            assert row.last_loaded_at is None and row.lag_seconds is None
+        else:
+            assert row.last_loaded_at == last[0] and row.last_loaded_event_id == last[1]
+            assert row.lag_seconds == pytest.approx((recs[-1][0] - last[0]).total_seconds())
+    assert set(got) == {"jobs", "departments", "hired_employees"}
