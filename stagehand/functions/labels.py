@@ -14,6 +14,17 @@ def label(c: Column | str) -> Column:
     return F.coalesce(col, F.lit(NULL_LABEL))
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without leading or trailing whitespace (any Unicode space); NULL stays NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
+def name_key(c: Column | str) -> Column:
+    """Trimmed and lower-cased text, so spellings that differ only in padding or case match."""
+    return F.lower(trimmed(c))
+
+
 def en_us_keys(c: Column | str) -> list[Column]:
     """Sort keys for en_US order of one text column.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.calendar import in_year
-from stagehand.functions.labels import en_us_keys, label
+from stagehand.functions.labels import en_us_keys, label, name_key, trimmed
 from stagehand.operators.joins import bounded_broadcast
 from stagehand.operators.ordering import positions
 from stagehand.sources.tables import read_stage, read_table
@@ -77,6 +77,46 @@ def hires_by_quarter(
     return order_by_labels(out) if ordered else out
 
 
+def hires_by_quarter_labels_normalised(
+    hires: DataFrame,
+    departments: DataFrame,
+    jobs: DataFrame,
+    year: int = DEFAULT_YEAR,
+    ordered: bool = True,
+) -> DataFrame:
+    """The quarterly report with names trimmed and case-folded before grouping.
+
+    Department and job names that differ only in padding or letter case
+    (' Sales', 'SALES') fall into one row, labelled with the smallest trimmed
+    spelling.  Everything else is as in ``hires_by_quarter``: every department
+    row takes part, hires with a NULL or unknown department are left out, and
+    NULL names show as 'N/A'.
+    """
+    pairs = (
+        hires.where(in_year("hire_datetime", year))
+        .groupBy("department_id", "job_id")
+        .agg(*_quarter_counts())
+    )
+    d = departments.select(
+        F.col("id").alias("_d_id"), name_key("department_name").alias("_dk"), trimmed("department_name").alias("_dn")
+    )
+    j = bounded_broadcast(
+        jobs.select(F.col("id").alias("_j_id"), name_key("job_name").alias("_jk"), trimmed("job_name").alias("_jn"))
+    )
+    joined = d.join(pairs, F.col("_d_id") == F.col("department_id"), "left").join(
+        j, F.col("job_id") == F.col("_j_id"), "left"
+    )
+    grouped = joined.groupBy("_dk", "_jk").agg(
+        F.min("_dn").alias("department_name"), F.min("_jn").alias("job_name"), *_summed_quarters()
+    )
+    out = grouped.select(
+        label("department_name").alias("department"),
+        label("job_name").alias("job"),
+        *[f"q{q}" for q in QUARTERS],
+    )
+    return order_by_labels(out) if ordered else out
+
+
 def hires_by_quarter_all_years(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame
 ) -> DataFrame:
@@ -363,6 +403,11 @@ def run_hires_by_quarter(spark: SparkSession, folder: str, year: int = DEFAULT_Y
     return hires_by_quarter(t["hired_employees"], t["departments"], t["jobs"], year)
 
 
+def run_hires_by_quarter_labels_normalised(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = read_stage(spark, folder)
+    return hires_by_quarter_labels_normalised(t["hired_employees"], t["departments"], t["jobs"], year)
+
+
 def run_hires_by_quarter_all_years(spark: SparkSession, folder: str) -> DataFrame:
     t = read_stage(spark, folder)
     return hires_by_quarter_all_years(t["hired_employees"], t["departments"], t["jobs"])

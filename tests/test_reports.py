@@ -158,3 +158,47 @@ def test_rollup_levels(spark):
     assert rows[(None, None, 2)] == 10
     assert rows[("Audit", None, 1)] == 6
     assert rows[("N/A", "Gardener", 0)] == 2
+
+
+def test_normalised_labels_merge_padding_and_case(spark):
+    lineage = "load_file_name string, load_timestamp timestamp_ntz, load_row_number bigint"
+    ts = dt.datetime(2025, 1, 31)
+    d = spark.createDataFrame(
+        [(1, "Sales", "d", ts, 1), (2, " SALES ", "d", ts, 2), (3, "Ops", "d", ts, 3), (4, None, "d", ts, 4)],
+        f"id bigint, department_name string, {lineage}",
+    )
+    j = spark.createDataFrame(
+        [(10, "Clerk", "j", ts, 1), (11, "clerk ", "j", ts, 2), (12, "N/A", "j", ts, 3)],
+        f"id bigint, job_name string, {lineage}",
+    )
+    hires = [
+        (1, dt.datetime(2021, 1, 5), 1, 10),
+        (2, dt.datetime(2021, 4, 5), 2, 11),
+        (3, dt.datetime(2021, 7, 5), 2, None),
+        (4, dt.datetime(2021, 10, 5), 1, 99),
+        (5, dt.datetime(2021, 2, 5), 4, 12),
+        (6, dt.datetime(2020, 2, 5), 3, 10),
+        (None, dt.datetime(2021, 2, 5), 3, 10),
+        (7, dt.datetime(2021, 3, 5), 77, 10),
+    ]
+    h = spark.createDataFrame(
+        [(i, "x", t, dep, job, "h", ts, k + 1) for k, (i, t, dep, job) in enumerate(hires)],
+        f"id bigint, employee_name string, hire_datetime timestamp_ntz, department_id bigint, job_id bigint, {lineage}",
+    )
+    rows = {tuple(r) for r in reports.hires_by_quarter_labels_normalised(h, d, j, 2021).collect()}
+    assert rows == {
+        ("SALES", "Clerk", 1, 1, 0, 0),
+        ("SALES", "N/A", 0, 0, 1, 1),
+        ("Ops", "Clerk", 0, 0, 0, 0),
+        ("N/A", "N/A", 1, 0, 0, 0),
+    }
+
+
+def test_normalised_labels_keep_every_hire(spark, sf001):
+    t = reports.read_stage(spark, sf001)
+    args = (t["hired_employees"], t["departments"], t["jobs"], 2021)
+    sums = [F.sum(f"q{q}") for q in (1, 2, 3, 4)]
+    raw = reports.hires_by_quarter(*args, ordered=False)
+    merged = reports.hires_by_quarter_labels_normalised(*args, ordered=False)
+    assert raw.agg(*sums).collect() == merged.agg(*sums).collect()
+    assert merged.count() <= raw.count()
