@@ -23,6 +23,7 @@ from stagehand.functions.csvfields import (
 )
 from stagehand.functions.routing import DEFAULT_FEEDS, SURPLUS_FIELDS, Feed, route_key
 from stagehand.functions.timeparse import iso_to_utc
+from stagehand.session import cut_lineage
 
 BOM = "EFBBBF"
 # Line positions per numbering block.  A block is numbered by one window task,
@@ -122,6 +123,71 @@ def number_records(text_lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> D
     )
 
 
+def numbered_content(lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
+    """``number_records(content_lines(lines, object_stats(lines)))`` in two passes over ``lines``.
+
+    The first pass is one aggregate per (object, block of positions): UTF-8
+    validity, the block's first line, and its count of lines that are not
+    blank as stored (empty or a lone CR).  Rolling those rows up per object
+    gives each object's validity and first line; an object whose first line
+    is only a BOM (and maybe a CR) has one fewer record in that block.  The
+    per-block table (one row per block, not per line) is checkpointed, since
+    both the roll-up and the offsets read it, and the running count of
+    earlier blocks comes from it.  The second pass numbers each block's lines by a window over
+    (object, block), so no task holds more than one block of a hot object.
+    Columns: object_id, line_pos, record_number, text.
+    """
+    line = F.col("line")
+    bom = F.unhex(F.lit(BOM))
+    cr = F.unhex(F.lit("0D"))
+    blk = F.floor(F.col("line_pos") / F.lit(block))
+    stored_blank = (F.length(line) == 0) | (line == cr)
+    bom_only = (line == bom) | (line == F.concat(bom, cr))
+    facts = cut_lineage(
+        lines.withColumn("_blk", blk).groupBy("object_id", "_blk").agg(
+            F.bool_and(_valid_utf8(line)).alias("_valid"),
+            F.min(F.struct(F.col("line_pos").alias("pos"), bom_only.alias("bom_only"))).alias("_first"),
+            F.count(F.when(~stored_blank, F.lit(1))).alias("_n"),
+        )
+    )
+    good = (
+        facts.groupBy("object_id")
+        .agg(F.bool_and("_valid").alias("_ok"), F.min("_first").alias("_of"))
+        .where(F.col("_ok"))
+        .select("object_id", F.col("_of.pos").alias("first_pos"), F.col("_of.bom_only").alias("_drop"))
+    )
+    counts = facts.join(good, "object_id").select(
+        "object_id",
+        "_blk",
+        "first_pos",
+        (F.col("_n") - F.when(F.col("_drop") & (F.floor(F.col("first_pos") / F.lit(block)) == F.col("_blk")), 1)
+         .otherwise(0)).alias("_n"),
+    )
+    before = Window.partitionBy("object_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "object_id", "_blk", "first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    no_bom = F.when(
+        (F.col("line_pos") == F.col("first_pos")) & (F.substring(line, 1, 3) == bom),
+        F.expr("substring(line, 4)"),
+    ).otherwise(line)
+    t = lines.withColumn("_blk", blk).join(offsets, ["object_id", "_blk"]).withColumn("_b", no_bom)
+    no_cr = F.when(
+        F.substring("_b", -1, 1) == cr,
+        F.expr("substring(_b, 1, length(_b) - 1)"),
+    ).otherwise(F.col("_b"))
+    text = t.select("object_id", "_blk", "_off", "line_pos", no_cr.cast("string").alias("text")).where(
+        F.length("text") > 0
+    )
+    local = F.row_number().over(Window.partitionBy("object_id", "_blk").orderBy("line_pos"))
+    return text.select(
+        "object_id",
+        "line_pos",
+        (local + F.col("_off")).cast("bigint").alias("record_number"),
+        "text",
+    )
+
+
 def parsed_records(
     listing: DataFrame,
     lines: DataFrame,
@@ -138,8 +204,7 @@ def parsed_records(
     chosen = objects if objects is not None else routed_objects(listing, feeds)
     chosen = chosen.select("object_id", "target_table")
     sel_lines = lines.join(chosen.select("object_id"), "object_id", "left_semi")
-    stats = object_stats(sel_lines)
-    numbered = number_records(content_lines(sel_lines, stats))
+    numbered = numbered_content(sel_lines)
     raw = raw_fields(F.col("text"))
     return (
         numbered.join(chosen, "object_id")

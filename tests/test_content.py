@@ -12,6 +12,7 @@ from stagehand.operators.content import (
     content_lines,
     landed_file_fingerprints,
     number_records,
+    numbered_content,
     object_stats,
     object_utf8_check,
     object_verdicts,
@@ -172,3 +173,25 @@ def test_fingerprints(spark):
     assert got[1] == (hashlib.sha256(files[1][1]).hexdigest(), None)
     assert got[2] == (hashlib.sha256(files[2][1]).hexdigest(), 1)
     assert got[3][1] is None
+
+
+def test_two_pass_numbering_matches_stepwise(spark):
+    # Made-up files: BOM-only and BOM-plus-CR first lines, lone CRs, blank
+    # runs, CRLF endings and one object with bytes that are not UTF-8.
+    rnd = random.Random(11)
+    files = {}
+    for oid in range(1, 9):
+        lines = [rnd.choice([b"", b"\r", b"1,a", b"2,b\r", b"\xef\xbb\xbf3,c"]) for _ in range(rnd.randint(1, 300))]
+        if oid in (2, 5):
+            lines[0] = b"\xef\xbb\xbf"
+        if oid == 3:
+            lines[0] = b"\xef\xbb\xbf\r"
+        if oid == 7:
+            lines[rnd.randrange(len(lines))] = b"\xff\xfe"
+        files[oid] = (f"stage/jobs_{oid}.csv", b"\n".join(lines))
+    listing, lines = _landed(spark, files)
+    cols = ["object_id", "line_pos", "record_number", "text"]
+    for block in (7, 64, 1 << 18):
+        stepwise = number_records(content_lines(lines, object_stats(lines)), block=block).select(*cols)
+        fused = numbered_content(lines, block=block).select(*cols)
+        assert sorted(tuple(r) for r in fused.collect()) == sorted(tuple(r) for r in stepwise.collect())
