@@ -123,33 +123,50 @@ def number_records(text_lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> D
     )
 
 
-def numbered_content(lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
-    """``number_records(content_lines(lines, object_stats(lines)))`` in two passes over ``lines``.
-
-    The first pass is one aggregate per (object, block of positions): UTF-8
-    validity, the block's first line, and its count of lines that are not
-    blank as stored (empty or a lone CR).  Rolling those rows up per object
-    gives each object's validity and first line; an object whose first line
-    is only a BOM (and maybe a CR) has one fewer record in that block.  The
-    per-block table (one row per block, not per line) is checkpointed, since
-    both the roll-up and the offsets read it, and the running count of
-    earlier blocks comes from it.  The second pass numbers each block's lines by a window over
-    (object, block), so no task holds more than one block of a hot object.
-    Columns: object_id, line_pos, record_number, text.
+def block_facts(lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
+    """One row per (object, block of ``block`` positions), from one aggregate pass over ``lines``.
+
+    Columns: object_id, _blk, _valid (every line is UTF-8), _bad (first
+    position of a line that is not), _first (struct of the block's first
+    position and whether that line is only a BOM, maybe with a CR) and _n
+    (lines that are not blank as stored: empty or a lone CR).  The table is
+    small next to the lines and is checkpointed, as several steps read it.
     """
     line = F.col("line")
     bom = F.unhex(F.lit(BOM))
     cr = F.unhex(F.lit("0D"))
-    blk = F.floor(F.col("line_pos") / F.lit(block))
+    valid = _valid_utf8(line)
     stored_blank = (F.length(line) == 0) | (line == cr)
     bom_only = (line == bom) | (line == F.concat(bom, cr))
-    facts = cut_lineage(
-        lines.withColumn("_blk", blk).groupBy("object_id", "_blk").agg(
-            F.bool_and(_valid_utf8(line)).alias("_valid"),
+    return cut_lineage(
+        lines.withColumn("_blk", F.floor(F.col("line_pos") / F.lit(block))).groupBy("object_id", "_blk").agg(
+            F.bool_and(valid).alias("_valid"),
+            F.min(F.when(~valid, F.col("line_pos"))).alias("_bad"),
             F.min(F.struct(F.col("line_pos").alias("pos"), bom_only.alias("bom_only"))).alias("_first"),
             F.count(F.when(~stored_blank, F.lit(1))).alias("_n"),
         )
     )
+
+
+def numbered_content(
+    lines: DataFrame, block: int = POSITIONS_PER_BLOCK, facts: DataFrame | None = None
+) -> DataFrame:
+    """``number_records(content_lines(lines, object_stats(lines)))`` in two passes over ``lines``.
+
+    The first pass is ``block_facts``.  Rolling its rows up per object gives
+    each object's validity and first line; an object whose first line is
+    only a BOM (and maybe a CR) has one fewer record in that block.  The
+    running count of earlier blocks comes from the same small table.  The
+    second pass numbers each block's lines by a window over (object, block),
+    so no task holds more than one block of a hot object.  ``facts``, when
+    given, must be ``block_facts(lines, block)``.
+    Columns: object_id, line_pos, record_number, text.
+    """
+    line = F.col("line")
+    bom = F.unhex(F.lit(BOM))
+    cr = F.unhex(F.lit("0D"))
+    blk = F.floor(F.col("line_pos") / F.lit(block))
+    facts = facts if facts is not None else block_facts(lines, block)
     good = (
         facts.groupBy("object_id")
         .agg(F.bool_and("_valid").alias("_ok"), F.min("_first").alias("_of"))
@@ -193,18 +210,20 @@ def parsed_records(
     lines: DataFrame,
     feeds: tuple[Feed, ...] = DEFAULT_FEEDS,
     objects: DataFrame | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """CSV records of routed, valid-UTF-8 objects.
 
     ``objects`` (object_id, target_table) chooses the objects and their feed;
     by default every listed object whose key routes.  Columns: object_id,
     target_table, line_pos, record_number, fields (unquoted text),
-    n_fields, open_quote (the line ends inside a quoted field).
+    n_fields, open_quote (the line ends inside a quoted field).  ``facts``,
+    when given, must be ``block_facts`` of the chosen objects' lines.
     """
     chosen = objects if objects is not None else routed_objects(listing, feeds)
     chosen = chosen.select("object_id", "target_table")
     sel_lines = lines.join(chosen.select("object_id"), "object_id", "left_semi")
-    numbered = numbered_content(sel_lines)
+    numbered = numbered_content(sel_lines, facts=facts)
     raw = raw_fields(F.col("text"))
     return (
         numbered.join(chosen, "object_id")
@@ -284,8 +303,12 @@ def object_verdicts(
     """
     chosen = objects if objects is not None else routed_objects(listing, feeds)
     chosen = chosen.select("object_id", "target_table")
-    stats = object_stats(lines.join(chosen.select("object_id"), "object_id", "left_semi"))
-    checked = record_checks(parsed_records(listing, lines, feeds, chosen), feeds)
+    # One per-block aggregate serves both the UTF-8 verdict and record numbering.
+    facts = block_facts(lines.join(chosen.select("object_id"), "object_id", "left_semi"))
+    stats = facts.groupBy("object_id").agg(
+        F.bool_and("_valid").alias("valid_utf8"), F.min("_bad").alias("first_bad_pos")
+    )
+    checked = record_checks(parsed_records(listing, lines, feeds, chosen, facts), feeds)
     # Aggregated over every record rather than filtered first: a filter on
     # ``reason`` would be pushed below the projections and re-parse each
     # line once per column it checks.  Reasons travel as small integer codes
