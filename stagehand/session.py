@@ -23,12 +23,14 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when it is not set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder shared by the driver and all executors for intermediate data.
+
+    ``spark.checkpoint.dir`` names it on a cluster.  Where that is unset, a
+    sub-folder of the warehouse, which executors share as well, takes its place.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return value or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def work_root(spark: SparkSession, job: str) -> str:
@@ -38,12 +40,7 @@ def work_root(spark: SparkSession, job: str) -> str:
     write there.  The folder is new for every call, so nothing from an earlier
     run is touched.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write state need a shared folder"
-        )
-    return f"{base.rstrip('/')}/stagehand/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/stagehand/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -56,8 +53,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        base = checkpoint_dir(spark)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; cutting lineage needs a shared folder")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint()
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh shared folder and read it back.
+
+    Like ``cut_lineage``, for wide or large intermediates: readers scan only
+    the columns they need, and a join on the result may split skewed keys,
+    because the new table carries no partitioning of its own.
+    """
+    path = work_root(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
