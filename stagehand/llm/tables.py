@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from stagehand.sources.tables import read_table
 
@@ -18,3 +19,8 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     return read_table(spark, folder, name)
+
+
+def schema_with(df: DataFrame, **added: str) -> StructType:
+    """The schema of ``df`` with further columns, given as name and type."""
+    return StructType([*df.schema.fields, *(StructField(n, DataType.fromDDL(t)) for n, t in added.items())])

@@ -11,6 +11,7 @@ wanted documents lie in; ordinary zstandard tools can read the file as well.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -227,8 +228,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to files, read them back and fingerprint them."""
-    import os
-
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = write_token_files(read_corpus(spark, folder), tokenizer, work_root(spark, "token-files"), end_id=1)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
