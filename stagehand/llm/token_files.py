@@ -12,6 +12,7 @@ wanted documents lie in; ordinary zstandard tools can read the file as well.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -19,6 +20,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -31,7 +33,8 @@ from stagehand.session import materialise, work_root
 FRAME_BYTES = 1 << 20
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
-WORDS_KEPT = 300_000
+WORDS_KEPT = 800_000
+LATIN = re.compile("[a-zß-öø-ÿ]+")
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -118,41 +121,60 @@ class TokenFileReader:
             yield int(self.doc_ids[row]), first // 4, b"".join(parts)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level models write for each byte: itself if printable, else one from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(x for x in range(256) if x not in plain)}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across spaces.
+    """Encodes texts with a byte-level tokenizer that lowers case and never joins characters across spaces.
 
-    Each distinct word is encoded once and remembered.  Trailing punctuation is
-    remembered apart from the letters before it, and plain letters without
-    their case, since the tokenizer splits between the two and lowers case.
+    Each distinct word of a batch is looked up once.  Trailing punctuation is
+    encoded apart from the letters before it, since the tokenizer splits there.
+    Words of Latin letters go straight to the tokenizer's merge model; all
+    others take its whole course.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def _part(self, text: str) -> bytes:
-        if (ids := self.parts.get(text)) is None:
-            encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = self.parts[text] = np.array(encoded, "<u4").tobytes()
+        if (ids := self.known.get(text)) is None:
+            if LATIN.fullmatch(text):
+                spelled = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+                encoded = [t.id for t in self.model.tokenize(spelled)]
+            else:
+                encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.known[text] = np.array(encoded, "<u4").tobytes()
         return ids
 
     def _word(self, word: str) -> bytes:
+        if (ids := self.known.get(word)) is not None:
+            return ids
         stem = word.rstrip(PUNCTUATION)
-        if "|" in word or not stem.isalpha():  # may hold a special token, a digit or an apostrophe
+        low = stem.lower()
+        if "|" in word or not LATIN.fullmatch(low):  # may hold a special token, a digit or an apostrophe
             return self._part(word)
-        return self._part(stem.lower() if stem.isascii() else stem) + (self._part(word[len(stem) :]) if stem != word else b"")
+        return self._part(low) + self._part(word[len(stem) :]) if len(stem) < len(word) else self._part(low)
 
-    def encode(self, text: str) -> bytes:
-        if len(self.known) + len(self.parts) > WORDS_KEPT:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, as bytes; a NULL text has none."""
+        if len(self.known) > WORDS_KEPT:
             self.known.clear()
-            self.parts.clear()
-        words, known = text.replace("\n", " ").split(" "), self.known
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = [self._word(w) for w in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        firsts, pool, at = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        tokens = pool[np.repeat(firsts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+        cuts = ends[words.offsets.to_numpy()]
+        return [tokens[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -177,14 +199,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, out, writer = _encoder(tokenizer_file), struct.pack("<I", end_id), None, None
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
                 if writer is None:
                     path = f"{folder}/{uuid4().hex}.tokens.zst"
                     store, name = fs.FileSystem.from_uri(path)
                     store.create_dir(name.rpartition("/")[0], recursive=True)
                     out = store.open_output_stream(name, compression=None)
                     writer = TokenFileWriter(out)
-                writer.add(doc_id, encoder.encode(text or "") + end)
+                writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
             out.close()
