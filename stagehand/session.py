@@ -65,5 +65,5 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     because the new table carries no partitioning of its own.
     """
     path = work_root(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
