@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 # alternative 2 is everything up to the next comma.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 # A field that opens a quote and closes it.
-_QUOTED_COMPLETE = r'^"[^"]*+(?:""[^"]*+)*+"[^,]*+$'
+_QUOTED_COMPLETE = r'^"[^"]*+(?:""[^"]*+)*+"[^,]*+\z'
 # Splits a quoted field into its inner text and any glued tail.
-_QUOTED_PARTS = r'^"((?:[^"]|"")*)"(.*)$'
+_QUOTED_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
 # Values read as missing: the default missing-value tokens of the CSV reader
 # the original loader used (exact, case-sensitive, untrimmed matches).
@@ -46,7 +46,7 @@ NA_TOKENS = [
 ]
 
 # Integer text: optional sign, decimal digits, optionally '.' and only zeros.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:

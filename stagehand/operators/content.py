@@ -224,10 +224,13 @@ def parsed_records(
     chosen = chosen.select("object_id", "target_table")
     sel_lines = lines.join(chosen.select("object_id"), "object_id", "left_semi")
     numbered = numbered_content(sel_lines, facts=facts)
-    raw = raw_fields(F.col("text"))
+    numbered = numbered.join(chosen, "object_id")
+    if headed := [feed.table for feed in feeds if feed.has_header]:
+        # The first record of these feeds' files is a header; numbering starts behind it.
+        header = F.col("target_table").isin(headed).cast("bigint")
+        numbered = numbered.withColumn("record_number", F.col("record_number") - header).where("record_number > 0")
     return (
-        numbered.join(chosen, "object_id")
-        .withColumn("_raw", raw)
+        numbered.withColumn("_raw", raw_fields(F.col("text")))
         .select(
             "object_id",
             "target_table",

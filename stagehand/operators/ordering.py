@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagehand.session import materialise
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,7 +27,8 @@ def _as_col(c: Column | str) -> Column:
 def _sliced(df: DataFrame, group_cols: list[str], order: list[Column], slices: int | None) -> DataFrame:
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + order
-    return df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # Written out once: a second evaluation could draw other slice boundaries.
+    return materialise(df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()), "slices")
 
 
 def _join_slices(rows: DataFrame, per_slice: DataFrame, group_cols: list[str]) -> DataFrame:

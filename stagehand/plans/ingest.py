@@ -30,17 +30,12 @@ from stagehand.functions.routing import DEFAULT_FEEDS, Feed, feed_for, route_key
 from stagehand.operators.content import object_verdicts, parsed_records, typed_records
 from stagehand.operators.events import event_records, event_validation, route_files
 from stagehand.operators.ordering import max_before, positions
-from stagehand.session import cut_lineage
+from stagehand.session import cut_lineage, is_complete
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import STAGE_TABLES, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-STAGE_COLUMNS = {
-    "departments": ("id", "department_name"),
-    "jobs": ("id", "job_name"),
-    "hired_employees": ("id", "employee_name", "hire_datetime", "department_id", "job_id"),
-}
 LINEAGE = ("load_file_name", "load_timestamp", "load_row_number")
 
 
@@ -53,23 +48,41 @@ def _stem(file_name: F.Column) -> F.Column:
     return F.regexp_replace(file_name, r"\.[^.]*$", "")
 
 
-def _with_archive_names(movable: DataFrame, clock: F.Column, order: list[F.Column]) -> DataFrame:
-    """Adds archive_name and archive_key; repeated keys in one bucket get _k suffixes."""
-    stem = _stem(F.col("file_name"))
-    base = F.concat(F.col("target_table"), F.lit("/"), stem, F.lit("_"), _stamp(clock), F.lit(".csv"))
-    name = F.when(
-        F.col("_k") == 1, F.concat(stem, F.lit("_"), _stamp(clock), F.lit(".csv"))
-    ).otherwise(F.concat(stem, F.lit("_"), _stamp(clock), F.lit("_"), F.col("_k").cast("string"), F.lit(".csv")))
+def _with_archive_names(movable: DataFrame, clock: F.Column, order: list[F.Column], taken: DataFrame) -> DataFrame:
+    """Adds archive_name and archive_key; repeated keys in one bucket get _k suffixes.
+
+    ``taken`` holds the keys in use (bucket, archive_key).  Numbers go on from
+    the greatest one there, so a batch that has another one's clock overwrites
+    none of its files.
+    """
+    stem = F.concat(_stem(F.col("file_name")), F.lit("_"), _stamp(clock))
+    base = F.concat(F.col("target_table"), F.lit("/"), stem)
     # Many versions of one key in a batch share a base name; they are numbered
     # across range slices rather than in one window task.
-    numbered = positions(movable.withColumn("_base", base), ["bucket", "_base"], order, "_k")
+    numbered = positions(movable.withColumn("_base", base), ["bucket", "_base"], order, "_nth")
+    number = F.regexp_extract("archive_key", r"-\d{6}_(\d+)\.csv\z", 1)
+    used = taken.where(F.col("archive_key").rlike(r"-\d{6}(_\d+)?\.csv\z")).select(
+        "bucket",
+        F.regexp_replace("archive_key", r"(-\d{6})(_\d+)?\.csv\z", "$1").alias("_base"),
+        F.coalesce(F.nullif(number, F.lit("")).try_cast("bigint"), F.lit(1)).alias("_used"),
+    )
+    used = used.groupBy("bucket", "_base").agg(F.max("_used").alias("_used"))
+    k = F.col("_nth") + F.coalesce("_used", F.lit(0))
+    suffix = F.when(k == 1, F.lit("")).otherwise(F.concat(F.lit("_"), k.cast("string")))
     return (
-        numbered.withColumn("archive_name", name)
+        numbered.join(used, ["bucket", "_base"], "left")
+        .withColumn("archive_name", F.concat(stem, suffix, F.lit(".csv")))
         .withColumn("archive_key", F.concat(F.col("target_table"), F.lit("/"), F.col("archive_name")))
-        .drop("_base", "_k")
+        .drop("_base", "_nth", "_used")
     )
 
 
+def _keys_in_use(listing: DataFrame, moves: DataFrame | None = None) -> DataFrame:
+    """Keys that objects have now or were archived under."""
+    listed = listing.select("bucket", F.col("object_key").alias("archive_key"))
+    return listed if moves is None else listed.unionByName(moves.select("bucket", "archive_key"))
+
+
 def notified_records(arrivals: DataFrame, feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> DataFrame:
     """Every notification record with its route (file_name, target_table, reason)."""
     recs = event_records(arrivals)
@@ -115,7 +128,8 @@ def archive_keys(
     order = [F.col("received_at"), F.col("event_id"), F.col("record_pos")]
     first = F.row_number().over(Window.partitionBy("object_id").orderBy(*order))
     movable = named.withColumn("_nth", first).where(F.col("_nth") == 1).drop("_nth")
-    return _with_archive_names(movable, clock_literal(clock), order).select(
+    taken = _keys_in_use(listing, already_moved)
+    return _with_archive_names(movable, clock_literal(clock), order, taken).select(
         "event_id",
         "record_pos",
         "received_at",
@@ -430,7 +444,7 @@ def snapshot_rows(
     one_file_lines = lines.where(F.col("object_id") == object_id)
     typed = typed_records(parsed_records(listing, one_file_lines, feeds, chosen), feed)
     return typed.select(
-        *STAGE_COLUMNS[table],
+        *[name for name, _ in feed.columns],
         F.lit(archive_name).alias("load_file_name"),
         clock.alias("load_timestamp"),
         F.col("record_number").alias("load_row_number"),
@@ -455,13 +469,8 @@ class LoadRun:
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
     def exists(self, kind: str, batch_id: int) -> bool:
-        try:
-            self.spark.read.parquet(self.path(kind, batch_id)).limit(1).collect()
-            return True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
+        """True if the batch has written ``kind`` to its end; what a stopped run left half done is written again."""
+        return is_complete(self.spark, self.path(kind, batch_id))
 
     def read_all(self, kind: str, schema: str) -> DataFrame:
         try:
@@ -471,8 +480,10 @@ class LoadRun:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def moved_objects(self) -> DataFrame:
-        return self.read_all("moves", "object_id bigint, bucket string, archive_key string")
+    def moved_objects(self, but_batch: int = -1) -> DataFrame:
+        """All moves but those of one batch, so that a repeated batch finds what it found the first time."""
+        moves = self.read_all("moves", "object_id bigint, bucket string, archive_key string, batch int")
+        return moves.where(F.col("batch") != but_batch)
 
     def status(self) -> DataFrame:
         return self.read_all(
@@ -523,10 +534,7 @@ def ingest_batch(
     feeds: tuple[Feed, ...] = DEFAULT_FEEDS,
 ) -> None:
     """Load one batch of notifications; safe to replay with the same ``batch_id``."""
-    if run.exists("moves", batch_id):
-        already = run.spark.read.parquet(run.path("moves")).where(F.col("batch") != batch_id)
-    else:
-        already = run.moved_objects()
+    already = run.moved_objects(batch_id)
     movable, clock_col = _record_manifest(
         run, archive_keys(arrivals, listing, clock, feeds, already), clock, batch_id
     )
@@ -567,13 +575,10 @@ def drain_batch(
         "object_id", "bucket", "object_key", "sequencer", "uploaded_at",
         name.alias("file_name"), table.alias("target_table"),
     ).where(F.col("target_table").isNotNull())
-    if run.exists("moves", batch_id):
-        earlier = run.spark.read.parquet(run.path("moves")).where(F.col("batch") != batch_id)
-    else:
-        earlier = run.moved_objects()
+    earlier = run.moved_objects(batch_id)
     cand = cand.join(earlier.select("object_id"), "object_id", "left_anti")
     order = [F.col("uploaded_at"), F.col("sequencer"), F.col("object_id")]
-    movable = _with_archive_names(cand, clock_literal(clock), order)
+    movable = _with_archive_names(cand, clock_literal(clock), order, _keys_in_use(listing, earlier))
     movable, clock_col = _record_manifest(run, movable, clock, batch_id)
     if not run.exists("moves", batch_id):
         movable.select("object_id", "bucket", "archive_key").write.mode("overwrite").parquet(

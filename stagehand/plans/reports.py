@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from stagehand.functions.calendar import in_year
 from stagehand.functions.labels import en_us_keys, label, name_key, trimmed
-from stagehand.operators.joins import bounded_broadcast
 from stagehand.operators.ordering import positions
 from stagehand.sources.tables import read_stage, read_table
 
@@ -39,7 +38,7 @@ def _department_dim(departments: DataFrame) -> DataFrame:
 
 
 def _job_dim(jobs: DataFrame) -> DataFrame:
-    return bounded_broadcast(jobs.select(F.col("id").alias("_j_id"), "job_name"))
+    return jobs.select(F.col("id").alias("_j_id"), "job_name")
 
 
 def order_by_labels(df: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def hires_by_quarter_labels_normalised(
     d = departments.select(
         F.col("id").alias("_d_id"), name_key("department_name").alias("_dk"), trimmed("department_name").alias("_dn")
     )
-    j = bounded_broadcast(
+    j = (
         jobs.select(F.col("id").alias("_j_id"), name_key("job_name").alias("_jk"), trimmed("job_name").alias("_jn"))
     )
     joined = d.join(pairs, F.col("_d_id") == F.col("department_id"), "left").join(
@@ -154,7 +153,7 @@ def department_groups(
     """
     h = hires if year is None else hires.where(in_year("hire_datetime", year))
     counts = h.groupBy("department_id").agg(F.count("id").alias("_n"))
-    d = bounded_broadcast(_department_dim(departments))
+    d = _department_dim(departments)
     joined = counts.join(d, F.col("department_id") == F.col("_d_id"), "left")
     return joined.groupBy("department_id", "department_name").agg(
         F.sum("_n").cast("bigint").alias("total_count")
@@ -198,7 +197,7 @@ def departments_above_mean_per_year(hires: DataFrame, departments: DataFrame) ->
     counts = dated.groupBy(F.year("hire_datetime").alias("year"), "department_id").agg(
         F.count("id").alias("_n")
     )
-    d = bounded_broadcast(_department_dim(departments))
+    d = _department_dim(departments)
     groups = (
         counts.join(d, F.col("department_id") == F.col("_d_id"), "left")
         .groupBy("year", "department_id", "department_name")
@@ -270,7 +269,7 @@ def departments_with_hires(
         F.col("id").alias("department_id"),
         "department_name",
     )
-    matched = e.join(bounded_broadcast(d), F.col("_e_dept") == F.col("department_id"), "inner")
+    matched = e.join(d, F.col("_e_dept") == F.col("department_id"), "inner")
     hiring = e.where(F.col("_e_dept").isNotNull()).select("_e_dept").distinct()
     idle = d.join(hiring, F.col("department_id") == F.col("_e_dept"), "left_anti")
     cols = ["department_row", "department_id", "department_name", "hire_row", "hire_id", "job_id", "hire_datetime"]
@@ -288,7 +287,7 @@ def departments_with_hires(
 
 def hires_with_job(hires: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every hire row with each jobs row its job_id matches, or once with none."""
-    j = bounded_broadcast(
+    j = (
         jobs.select(F.col("load_row_number").alias("job_row"), F.col("id").alias("_j_id"), "job_name")
     )
     return hires.select(
@@ -300,7 +299,7 @@ def hires_with_job(hires: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def hires_with_department(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Every hire row with each departments row its department_id matches, or once with none."""
-    d = bounded_broadcast(
+    d = (
         departments.select(
             F.col("load_row_number").alias("department_row"),
             F.col("id").alias("_d_id"),
@@ -316,14 +315,14 @@ def hires_with_department(hires: DataFrame, departments: DataFrame) -> DataFrame
 
 def hires_enriched(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Hires with their department and job rows attached (left lookups, both broadcast)."""
-    d = bounded_broadcast(
+    d = (
         departments.select(
             F.col("load_row_number").alias("department_row"),
             F.col("id").alias("_d_id"),
             "department_name",
         )
     )
-    j = bounded_broadcast(
+    j = (
         jobs.select(F.col("load_row_number").alias("job_row"), F.col("id").alias("_j_id"), "job_name")
     )
     return (
@@ -380,7 +379,7 @@ def hires_rollup(
         .groupBy("department_id", "job_id")
         .agg(F.count("id").alias("_n"))
     )
-    d = bounded_broadcast(_department_dim(departments))
+    d = _department_dim(departments)
     labelled = (
         pairs.join(d, F.col("department_id") == F.col("_d_id"), "left")
         .join(_job_dim(jobs), F.col("job_id") == F.col("_j_id"), "left")
@@ -388,10 +387,13 @@ def hires_rollup(
             label("department_name").alias("department"), label("job_name").alias("job"), "_n"
         )
     )
-    return labelled.rollup("department", "job").agg(
-        (F.grouping("department") + F.grouping("job")).cast("int").alias("level"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_hires"),
-    ).select("department", "job", "level", "n_hires")
+    n_hires = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_hires")
+    level = (F.grouping("department") + F.grouping("job")).cast("int")
+    cells = labelled.rollup("department", "job").agg(level.alias("level"), n_hires).where("level < 2")
+    # A year without hires has a total as well, of 0.
+    none = F.lit(None).cast("string")
+    total = labelled.agg(n_hires).select(none.alias("department"), none.alias("job"), F.lit(2).alias("level"), "n_hires")
+    return cells.select("department", "job", "level", "n_hires").unionByName(total)
 
 
 # ---------------------------------------------------------------------------

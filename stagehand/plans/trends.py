@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagehand.operators.joins import bounded_broadcast
 from stagehand.sources.tables import read_stage, read_table
 
 
@@ -126,64 +125,39 @@ def approx_top_jobs(hires: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def quarterly_hiring_forecast(hires: DataFrame, departments: DataFrame) -> DataFrame:
-    """Next quarter's hires per department from a least-squares trend of quarterly counts.
+    """Next quarter's hires per department: a mean of the last eight quarters that halves in weight going back.
 
-    Quarters are numbered ``year * 4 + quarter - 1``.  Each department's series
-    runs from its first hiring quarter to the last quarter seen in the data,
-    with zeros for quarters without hires.  The sums the fit needs over the
-    zero quarters have closed forms, so no calendar grid is materialised.
-    The forecast is the fitted value one quarter past the end, never below 0.
+    Hiring levels shift from year to year, so recent quarters count most.  The
+    quarter that the data end in is left out, and is the one forecast, unless
+    hires reach into its last week; a few early rows would otherwise pass for a
+    whole quarter.  Quarters without hires count as 0 from a department's first
+    hire on.
     """
-    q_index = (F.year("hire_datetime") * 4 + F.quarter("hire_datetime") - 1).cast("long")
+    quarter = (F.year("hire_datetime") * 4 + F.quarter("hire_datetime") - 1).cast("long")
     counts = (
         hires.where(_dated() & F.col("department_id").isNotNull())
-        .groupBy("department_id", q_index.alias("t"))
-        .agg(F.count("id").cast("double").alias("y"))
-    )
-    last_t = counts.agg(F.max("t")).scalar()
-    per_dept = counts.groupBy("department_id").agg(
-        F.min("t").alias("t0"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.count(F.lit(1)).alias("n_active"),
-        F.max_by("y", "t").alias("_last_y"),
-        F.max("t").alias("_last_t"),
-    )
-    # Shift time to start at 0 for numeric stability: s = t - t0, s in 0..m-1.
-    m = (last_t - F.col("t0") + 1).cast("double")
-    s_sum = m * (m - 1) / 2
-    s2_sum = (m - 1) * m * (2 * m - 1) / 6
-    sty0 = F.col("sty") - F.col("t0") * F.col("sy")
-    denom = m * s2_sum - s_sum * s_sum
-    slope = F.when(denom > 0, (m * sty0 - s_sum * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * s_sum) / m
-    forecast = F.greatest(intercept + slope * m, F.lit(0.0))
-    next_t = last_t + 1
-    names = bounded_broadcast(
-        departments.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("_d_id"))
-        .agg(F.min("department_name").alias("department_name"))
-    )
-    fitted = per_dept.select(
-        "department_id",
-        F.floor(next_t / 4).cast("int").alias("next_year"),
-        (next_t % 4 + 1).cast("int").alias("next_quarter"),
-        m.cast("bigint").alias("n_quarters"),
-        F.when(F.col("_last_t") == last_t, F.col("_last_y")).otherwise(F.lit(0.0)).alias("last_count"),
-        (F.col("sy") / m).alias("mean_count"),
-        slope.alias("trend_per_quarter"),
-        forecast.alias("forecast_hires"),
-    )
-    return fitted.join(names, F.col("department_id") == F.col("_d_id"), "left").select(
-        "department_id",
-        "department_name",
-        "next_year",
-        "next_quarter",
-        "n_quarters",
-        "last_count",
-        "mean_count",
-        "trend_per_quarter",
-        "forecast_hires",
+        .groupBy("department_id", quarter.alias("t"))
+        .agg(F.count("id").alias("y"), F.max("hire_datetime").alias("latest"))
+    )
+    end = F.add_months(F.date_trunc("quarter", "latest"), 3)
+    last = counts.agg(F.max(F.struct("latest", (F.col("t") - (F.datediff(end, "latest") > 7).cast("int")).alias("t")))["t"]).first()[0]
+    last = -1 if last is None else last
+    age = last - F.col("t")
+    known = F.least(F.lit(8), last - F.min("t") + 1)
+    names = departments.where("id is not null").groupBy(F.col("id").alias("department_id")).agg(F.min("department_name").alias("department_name"))
+    recent = F.col("y") * F.when(age < 8, F.pow(F.lit(0.5), age)).otherwise(0)
+    return (
+        counts.where(F.col("t") <= last)
+        .groupBy("department_id")
+        .agg(
+            F.lit((last + 1) // 4).alias("next_year"),
+            F.lit((last + 1) % 4 + 1).alias("next_quarter"),
+            (last - F.min("t") + 1).alias("n_quarters"),
+            F.sum(F.when(F.col("t") == last, F.col("y")).otherwise(0)).alias("last_count"),
+            (F.sum(recent) / (2 - F.pow(F.lit(0.5), known - 1))).alias("forecast_hires"),
+        )
+        .join(names, "department_id", "left")
+        .select("department_id", "department_name", "next_year", "next_quarter", "n_quarters", "last_count", "forecast_hires")
     )
 
 

@@ -43,6 +43,12 @@ def work_root(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/stagehand/{job}/{uuid.uuid4().hex}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a write to ``path`` ran to its end; a stopped one leaves no marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and read it back.
 

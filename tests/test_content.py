@@ -195,3 +195,11 @@ def test_two_pass_numbering_matches_stepwise(spark):
         stepwise = number_records(content_lines(lines, object_stats(lines)), block=block).select(*cols)
         fused = numbered_content(lines, block=block).select(*cols)
         assert sorted(tuple(r) for r in fused.collect()) == sorted(tuple(r) for r in stepwise.collect())
+
+
+def test_long_quoted_field_and_line_ends_in_numbers(spark):
+    name = "x" * 1_000_000
+    rows = spark.createDataFrame([(f'1,"{name}"',)], "line string").select(unquote_fields(raw_fields("line")).alias("f"))
+    assert len(rows.first()["f"][1]) == 1_000_000
+    bad = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "v string").select(integer_value("v").alias("n"))
+    assert [r["n"] for r in bad.collect()] == [None, None, 12]

@@ -73,7 +73,7 @@ def test_long_chain_settles_into_one_cluster(spark):
     # Made-up rows forming one chain: row k shares its id with row k+1 when k
     # is even, and its name and hire time with row k+1 when k is odd.  Row
     # numbers fall along the chain, so the smallest one starts at the far end.
-    length = 200
+    length = 800
     rows = []
     for k in range(length):
         rid = k // 2 if k % 2 == 0 else (k - 1) // 2
@@ -122,17 +122,13 @@ def test_approximations_within_bounds(spark, sf001):
     assert all(counts[j] >= 0.009 * n and abs(c - counts[j]) <= 0.001 * n for j, c in got.items())
 
 
-def test_forecast_follows_trend(spark):
-    # Invented hires: department 1 grows by one hire per quarter.
-    rows = []
-    k = 0
-    for q in range(8):
-        for _ in range(q + 1):
-            k += 1
-            month = 3 * (q % 4) + 1
-            rows.append((k, "x", dt.datetime(2020 + q // 4, month, 1), 1, 1, "f", dt.datetime(2023, 1, 1), k))
-    hires = spark.createDataFrame(rows, HIRES)
+def test_forecast_weighs_recent_quarters_and_leaves_out_the_unfinished_one(spark):
+    # Invented hires: 1 in the first quarter of 2020, 2 in the next, up to 8; then one early row of 2022.
+    days = [dt.datetime(2020 + q // 4, 3 * (q % 4) + 3, 28) for q in range(8) for _ in range(q + 1)]
+    days.append(dt.datetime(2022, 1, 2))
+    rows = [(k, "x", day, 1, 1, "f", dt.datetime(2023, 1, 1), k) for k, day in enumerate(days)]
     deps = spark.createDataFrame([(1, "Ops")], "id bigint, department_name string")
-    r = trends.quarterly_hiring_forecast(hires, deps).collect()[0]
-    assert (r.next_year, r.next_quarter, r.department_name) == (2022, 1, "Ops")
-    assert abs(r.forecast_hires - 9.0) < 1e-9
+    r = trends.quarterly_hiring_forecast(spark.createDataFrame(rows, HIRES), deps).collect()[0]
+    assert (r.next_year, r.next_quarter, r.n_quarters, r.last_count, r.department_name) == (2022, 1, 8, 8, "Ops")
+    weights = [0.5**age for age in range(8)]
+    assert abs(r.forecast_hires - sum(w * (8 - age) for age, w in enumerate(weights)) / sum(weights)) < 1e-9

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+import os
 import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from stagehand.functions.routing import DEFAULT_FEEDS, Feed, column_kinds
 from stagehand.plans import ingest as I
 from stagehand.plans.landing import _ingested, curated_hires_upsert, dimension_snapshot_diff
 from stagehand.sinks.history import append_once
@@ -385,3 +387,35 @@ def test_table_freshness_against_brute_force(spark):
             assert row.last_loaded_at == last[0] and row.last_loaded_event_id == last[1]
             assert row.lag_seconds == pytest.approx((recs[-1][0] - last[0]).total_seconds())
     assert set(got) == {"jobs", "departments", "hired_employees"}
+
+
+def test_half_written_manifest_is_written_again(spark):
+    folder = _stage_folder(spark, [])
+    listing, lines = _landing(spark, [(1, "stage/jobs_a.csv", b"1,Alpha", dt.datetime(2021, 6, 1))])
+    run = _run(spark, folder)
+    os.makedirs(f"{run.path('manifests', 0)}/_temporary/0")
+    I.ingest_batch(run, _arrivals(spark, [[("stage/jobs_a.csv", "0001")]]), listing, lines, CLOCK, 0)
+    assert [r.job_name for r in run.table("jobs").collect()] == ["Alpha"]
+
+
+def test_batches_with_one_clock_archive_under_different_keys(spark):
+    folder = _stage_folder(spark, [])
+    up = dt.datetime(2021, 6, 1)
+    listing, lines = _landing(spark, [(1, "stage/jobs_a.csv", b"1,A", up), (2, "stage/jobs_a.csv", b"1,B", up)])
+    run = _run(spark, folder)
+    for batch, sequencer in enumerate(("0001", "0002")):
+        I.ingest_batch(run, _arrivals(spark, [[("stage/jobs_a.csv", sequencer)]]), listing, lines, CLOCK, batch)
+    keys = sorted(r.archive_key for r in run.moved_objects().collect())
+    assert keys == ["jobs/jobs_a_20250131-130405.csv", "jobs/jobs_a_20250131-130405_2.csv"]
+
+
+def test_further_feed_with_header_row_loads_from_its_entry_alone(spark):
+    feed = Feed("contractors", r"^contractors_.*\.csv$", True, column_kinds(("code", "full_name"), ("code",)))
+    up = dt.datetime(2021, 6, 1)
+    files = [(1, "stage/contractors_a.csv", b"code,full_name\n7,Ann\n8,Bo", up), (2, "stage/jobs_a.csv", b"1,A", up)]
+    listing, lines = _landing(spark, files)
+    run = _run(spark, _stage_folder(spark, []))
+    I.drain_batch(run, listing, lines, CLOCK, 0, (*DEFAULT_FEEDS, feed))
+    rows = run.table("contractors").orderBy("load_row_number").collect()
+    assert [(r.code, r.full_name, r.load_row_number) for r in rows] == [(7, "Ann", 1), (8, "Bo", 2)]
+    assert run.table("jobs").count() == 1

@@ -48,3 +48,11 @@ def test_max_before_equals_window(spark):
     for slices in (1, 5, 32):
         got = max_before(df, ["g"], order, "v", "m", slices=slices)
         assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_no_row_is_lost_beside_an_unused_wide_column(spark):
+    rows = spark.range(30_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.repeat(F.col("id").cast("string"), 20).alias("text")
+    )
+    got = positions(rows, ["g"], ["v"]).groupBy("g").agg(F.count("*").alias("n"), F.count_distinct("position").alias("d"), F.max("position").alias("m"))
+    assert {tuple(r) for r in got.collect()} == {(g, 10_000, 10_000, 10_000) for g in range(3)}
