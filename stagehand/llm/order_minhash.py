@@ -142,19 +142,39 @@ def _sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose aligned similarity reaches the limit."""
+NEAR, MISSED, FAR = 0, 1, 2
+
+
+def compare(a: np.ndarray, b: np.ndarray) -> int:
+    """NEAR for similar texts; FAR if no text similar to ``a`` can be similar to ``b``; else MISSED.
+
+    The number of shingles that two texts don't share in order is a distance,
+    and similar texts are at most a ninth of their joint length apart.  So the
+    distance from ``b`` to ``a`` bounds the one from ``b`` to all texts near
+    ``a``, which are at most a quarter longer.
+    """
+    if aligned_similarity(a, b) >= SIMILARITY:
+        return NEAR
+    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    apart = len(a) + len(b) - 2 * int(np.minimum(n[i], m[j]).sum())
+    return FAR if 9 * apart > 3.5 * len(a) + len(b) else MISSED
+
+
+def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Adds ``relation`` (see ``compare``) to pairs (a, b) of doc_ids."""
     kind = pairs.schema["a"].dataType.simpleString()
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(c).to_pylist() for c in ("left", "right"))
-            near = [aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY for x, y in zip(left, right, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+            found = [compare(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(left, right, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.int32())], ["a", "b", "relation"])
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a").mapInArrow(align, f"a {kind}, b {kind}")
+    compared = pairs.join(right, "b").join(left, "a").mapInArrow(align, f"a {kind}, b {kind}, relation int")
+    return materialise(compared, "compared-texts")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,8 +185,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words are one class, and so are all NULL and empty texts; only one of each
     class goes on.  Documents that share a sketch are first compared with the
     bucket's first document.  That settles groups of copies of any size with
-    one comparison per member.  Then those that share a sketch but are still in
-    different groups are compared with each other, so no candidate is left out.
+    one comparison per member.  Where a bucket still holds several groups, its
+    members are compared with one of the largest group, and then with each
+    other, but for pairs that the distances to that one rule out.  So no
+    candidate is left out.
     """
     table = materialise(_sketches(docs), "sketches")
     first = materialise(table.groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-texts")
@@ -181,23 +203,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     shared = materialise(keyed.join(buckets, "key"), "shared-sketches")
     pairs = shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialise(verify_pairs(pairs, texts), "links")
+    links = compare_pairs(pairs, texts).where(F.col("relation") == NEAR).select("a", "b")
     groups = connected_components(links)
 
     placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "head", "doc_id", "n", F.coalesce("label", "doc_id").alias("group")
     )
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = materialise(placed.join(mixed.select("key"), "key", "left_semi"), "open-buckets")
-    one, other = open_.alias("one"), open_.alias("other")
+    open_ = materialise(placed.join(mixed.select("key"), "key", "left_semi").drop("head"), "open-buckets")
+    sizes = open_.groupBy("key", "group").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
+    largest = sizes.groupBy("key").agg(F.max_by("head", F.struct("size", "group")).alias("head"))
+    placed = open_.join(materialise(largest, "largest-groups"), "key")
+    pairs = placed.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    related = compare_pairs(pairs, texts)
+    placed = materialise(
+        placed.join(related.toDF("head", "doc_id", "relation"), ["head", "doc_id"], "left").fillna(NEAR, ["relation"]), "open-buckets"
+    )
+    one, other = placed.alias("one"), placed.alias("other")
     rest = (
         one.join(other, "key")
-        .where("one.doc_id < other.doc_id and one.doc_id <> one.head and one.group <> other.group")
+        .where("one.doc_id < other.doc_id and one.group <> other.group")
+        .where(F.abs(F.col("one.relation") - F.col("other.relation")) < FAR - NEAR)
         .where(F.least("one.n", "other.n") >= SIMILARITY * F.greatest("one.n", "other.n"))
         .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
         .distinct()
     )
-    more = materialise(verify_pairs(rest, texts), "links")
+    more = related.unionByName(compare_pairs(rest, texts)).where(F.col("relation") == NEAR).select("a", "b")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

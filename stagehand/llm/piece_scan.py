@@ -15,6 +15,7 @@ theirs, so exactly one way exists.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -44,6 +45,7 @@ class PieceModel:
             proto.ParseFromString(f.read())
         self.longest = max(len(p.piece) for p in proto.pieces if p.type == p.NORMAL)
         self.vocabulary = {p.piece.replace("▁", " ") for p in proto.pieces if p.type == p.NORMAL}
+        self.words_apart = not any(re.search("[^ ] ", piece) for piece in self.vocabulary)
         self.whole = SentencePieceProcessor(model_proto=proto.SerializeToString())
         proto.normalizer_spec.add_dummy_prefix = False
         self.part = SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -61,11 +63,21 @@ class PieceModel:
         spans = ((a, b) for a in range(max(0, cut - self.longest), cut) for b in range(cut, min(len(text), a + self.longest) + 1))
         return [(a, b) for a, b in spans if self.is_piece(text[a:b])]
 
+    def _gaps(self, text: str, low: int, high: int) -> tuple[int, int] | None:
+        """The first and last gap before a word between two places, if there are any."""
+        found = list(re.finditer(r"(?<=[^ ▁]) ", text[low:high]))
+        return (low + found[0].start(), low + found[-1].start()) if found else None
+
     def transfer(self, text: str, begin: int, end: int, first: bool, last: bool) -> tuple[list, list, np.ndarray]:
         """States at both cuts of the chunk ``text[begin:end]``, seen with its surroundings, and the matrix between them."""
         entries = [START] if first else self.states(text, begin)
         exits = [(a, end) for a in range(max(0, end - self.longest), end) if self.is_piece(text[a:end])] if last else self.states(text, end)
         matrix, walks = np.full((len(entries), len(exits)), NO_WAY), []
+        if self.words_apart and (gaps := self._gaps(text, begin + self.longest, end - self.longest)):
+            # No piece reaches across the gap before a word, so ways in and ways out don't depend on each other.
+            ways_in = [first or self._fits(text[a:b], text[b : gaps[0]]) for a, b in entries]
+            ways_out = [self._fits(text[gaps[1] : a], text[a:b]) for a, b in exits]
+            return entries, exits, np.where(np.outer(ways_in, ways_out), 0.0, NO_WAY)
         for i, entry in enumerate(entries):
             before = self._walk(text, entry, end, first, walks)
             walks.append(before)
