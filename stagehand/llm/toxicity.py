@@ -161,7 +161,8 @@ def label_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability of every category and the verdict for every document."""
+    """The probability of every category and the verdict for every document; all 0 if none is labelled."""
     docs = read_corpus(spark, folder).select("doc_id", "text")
     chain = fit_chain(docs, label_table(spark, folder), ["junk", "toxic"])
-    return score_categories(docs, chain).drop("text").withColumn("is_toxic", F.col("p_toxic") >= THRESHOLD)
+    scored = score_categories(docs, chain) if chain else docs.withColumns({"p_junk": F.lit(0.0), "p_toxic": F.lit(0.0)})
+    return scored.drop("text").withColumn("is_toxic", F.col("p_toxic") >= THRESHOLD)

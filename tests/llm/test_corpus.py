@@ -130,6 +130,7 @@ def test_line_dedup_keeps_first_lines_and_banded_distance_is_exact(spark, docs):
         a = [RANDOM.choice("abé") for _ in range(RANDOM.randint(4, 40))]
         b = [x for x in a if RANDOM.random() > 0.04] + ["c"] * RANDOM.randint(0, 2)
         pairs.append(("".join(a), "".join(b) or "a"))
+    pairs += [("", ""), ("", "ab"), ("aaaa", "aaa"), ("same", "same")]
     made = spark.createDataFrame(pairs, "a string, b string").select(F.levenshtein("a", "b").alias("w"), line_dedup.banded_distance(F.col("a"), F.col("b")).alias("g"))
     assert all(r.g == r.w if r.w <= 2 else r.g > 2 for r in made.collect())
 
@@ -191,6 +192,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_chain(table, table.limit(0).select("doc_id", "odd", "toxic"), ["odd", "toxic"]) == []
 
 
+def test_nothing_is_toxic_without_labels(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.sparkSession.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = toxicity.run_toxicity(docs.sparkSession, str(tmp_path)).collect()
+    assert len(rows) == docs.count() and not any(r.is_toxic or r.p_toxic or r.p_junk for r in rows)
+
+
 def test_language_on_held_out_texts(spark):
     made = {"aa": ["bala", "kuna", "tiru", "mosa"], "bb": ["stref", "grund", "plock", "schen"]}
     rows = [(k, " ".join(RANDOM.choice(made[lang]) for _ in range(12)), lang) for k in range(80) for lang in [("aa", "bb")[k % 2]]]
