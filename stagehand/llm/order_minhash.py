@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.llm.tables import read_corpus
@@ -28,6 +28,7 @@ SIMILARITY = 0.8
 SKETCHES = 20
 PER_SKETCH = 4
 HASHES_KEPT = 500_000
+PARITY = [f"parity_{i}" for i in range(32)]
 _FACTORS = np.random.default_rng(7).integers(1 << 62, dtype=np.uint64, size=SKETCHES)[:, None] * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,48 +134,59 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     pa.array([xxhash.xxh3_128_digest(r.tobytes()) for r in rows], pa.binary()),
                     pa.array([sketch_keys(r) for r in rows], pa.list_(pa.int64())),
                     pa.array([(r >> np.uint64(32)).astype("<u4").tobytes() for r in rows], pa.binary()),
+                    *(pa.array(p, pa.int64()) for p in np.array([parity(r) for r in rows], np.int64).reshape(-1, len(PARITY)).T),
                 ],
-                ["doc_id", "n", "digest", "keys", "shingles"],
+                ["doc_id", "n", "digest", "keys", "shingles", *PARITY],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n int, digest binary, keys array<bigint>, shingles binary"
+        sketch,
+        f"doc_id {kind}, n int, digest binary, keys array<bigint>, shingles binary, " + ", ".join(f"{c} bigint" for c in PARITY),
     )
 
 
-NEAR, MISSED, FAR = 0, 1, 2
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 2,048 bins holds an odd number of the shingles, as bits of 32 numbers.
 
+    A shingle that two texts share in equal number cancels out between them, so
+    they differ in at least as many shingles as their parities in bits.
+    """
+    odd = np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=64 * len(PARITY)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-def compare(a: np.ndarray, b: np.ndarray) -> int:
-    """NEAR for similar texts; FAR if no text similar to ``a`` can be similar to ``b``; else MISSED.
 
-    The number of shingles that two texts don't share in order is a distance,
-    and similar texts are at most a ninth of their joint length apart.  So the
-    distance from ``b`` to ``a`` bounds the one from ``b`` to all texts near
-    ``a``, which are at most a quarter longer.
-    """
-    if aligned_similarity(a, b) >= SIMILARITY:
-        return NEAR
-    (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    apart = len(a) + len(b) - 2 * int(np.minimum(n[i], m[j]).sum())
-    return FAR if 9 * apart > 3.5 * len(a) + len(b) else MISSED
+def _may_be_near(one: str, other: str) -> Column:
+    """False only for texts that differ in too many shingles to be similar."""
+    differing = sum((F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in PARITY), F.lit(0))
+    total = F.col(f"{one}.n") + F.col(f"{other}.n")
+    return differing <= (1 - SIMILARITY) / (1 + SIMILARITY) * total + 1e-6
 
 
-def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Adds ``relation`` (see ``compare``) to pairs (a, b) of doc_ids."""
+def near_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of doc_ids whose texts are similar."""
     kind = pairs.schema["a"].dataType.simpleString()
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(c).to_pylist() for c in ("left", "right"))
-            found = [compare(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) for x, y in zip(left, right, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.int32())], ["a", "b", "relation"])
+            near = [
+                aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY
+                for x, y in zip(left, right, strict=True)
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.join(texts.alias("other"), F.col("b") == F.col("other.doc_id")).join(
+        texts.alias("one"), (F.col("a") == F.col("one.doc_id")) & _may_be_near("one", "other")
+    )
+    aligned = both.select("a", "b", F.col("one.shingles").alias("left"), F.col("other.shingles").alias("right"))
+    return materialise(aligned.mapInArrow(align, f"a {kind}, b {kind}"), "near-links")
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    compared = pairs.join(right, "b").join(left, "a").mapInArrow(align, f"a {kind}, b {kind}, relation int")
-    return materialise(compared, "compared-texts")
+
+def _placed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The group of every document in each of its buckets; one without links is a group of its own."""
+    return shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("label", "doc_id").alias("group")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -186,49 +198,50 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     class goes on.  Documents that share a sketch are first compared with the
     bucket's first document.  That settles groups of copies of any size with
     one comparison per member.  Where a bucket still holds several groups, its
-    members are compared with one of the largest group, and then with each
-    other, but for pairs that the distances to that one rule out.  So no
-    candidate is left out.
+    members are compared with the centre of the largest group, the text that
+    shares its sketches with the most others, and then across the groups left.
+    Pairs whose parities differ too much to be similar are never formed, so a
+    crowded bucket costs little and loses no link.
     """
     table = materialise(_sketches(docs), "sketches")
     first = materialise(table.groupBy("digest").agg(F.min("doc_id").alias("first")), "equal-texts")
     texts = table.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keyed = texts.select("doc_id", "n", F.explode("keys").alias("key"))
+    keyed = texts.select("doc_id", F.explode("keys").alias("key"))
     buckets = materialise(
         keyed.groupBy("key")
         .agg(F.min("doc_id").alias("head"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members"),
+        .where("members > 1"),
         "buckets",
     )
     shared = materialise(keyed.join(buckets, "key"), "shared-sketches")
     pairs = shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = compare_pairs(pairs, texts).where(F.col("relation") == NEAR).select("a", "b")
+    links = near_links(pairs, texts)
     groups = connected_components(links)
 
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "head", "doc_id", "n", F.coalesce("label", "doc_id").alias("group")
-    )
+    crowds = shared.groupBy("doc_id").agg(F.sum("members").alias("crowd"))
+    placed = _placed(shared, groups).join(crowds, "doc_id")
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = materialise(placed.join(mixed.select("key"), "key", "left_semi").drop("head"), "open-buckets")
-    sizes = open_.groupBy("key", "group").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
-    largest = sizes.groupBy("key").agg(F.max_by("head", F.struct("size", "group")).alias("head"))
-    placed = open_.join(materialise(largest, "largest-groups"), "key")
-    pairs = placed.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    related = compare_pairs(pairs, texts)
-    placed = materialise(
-        placed.join(related.toDF("head", "doc_id", "relation"), ["head", "doc_id"], "left").fillna(NEAR, ["relation"]), "open-buckets"
-    )
-    one, other = placed.alias("one"), placed.alias("other")
+    open_ = materialise(placed.join(mixed.select("key"), "key", "left_semi"), "mixed-buckets")
+    sizes = open_.groupBy("key", "group").agg(F.count("*").alias("size"), F.max_by("doc_id", F.struct("crowd", "doc_id")).alias("centre"))
+    largest = sizes.groupBy("key").agg(F.max_by(F.struct("centre", F.col("group").alias("main")), F.struct("size", "group")).alias("top"))
+    placed = open_.join(materialise(largest.select("key", "top.*"), "largest-groups"), "key")
+    pairs = placed.where("group <> main").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    more = near_links(pairs, texts)
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = connected_components(links)
+
+    placed = _placed(open_, groups).join(texts.select("doc_id", "n", *PARITY), "doc_id")
+    placed = materialise(placed, "open-buckets")
     rest = (
-        one.join(other, "key")
+        placed.alias("one")
+        .join(placed.alias("other"), "key")
         .where("one.doc_id < other.doc_id and one.group <> other.group")
-        .where(F.abs(F.col("one.relation") - F.col("other.relation")) < FAR - NEAR)
-        .where(F.least("one.n", "other.n") >= SIMILARITY * F.greatest("one.n", "other.n"))
+        .where(_may_be_near("one", "other"))
         .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
         .distinct()
     )
-    more = related.unionByName(compare_pairs(rest, texts)).where(F.col("relation") == NEAR).select("a", "b")
+    more = near_links(rest, texts)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

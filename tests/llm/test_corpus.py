@@ -6,6 +6,8 @@ import os
 import random
 import re
 import tempfile
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +103,38 @@ def test_aligned_similarity_equals_common_subsequence():
         assert got == pytest.approx(want) if want >= 0.8 else got < 0.8
 
 
+def test_parities_never_exceed_the_differing_shingles():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        pool = rng.integers(1 << 63, size=40, dtype=np.uint64)
+        a, b = (rng.choice(pool, rng.integers(0, 60)) for _ in range(2))
+        count_a, count_b = (Counter(x.tolist()) for x in (a, b))
+        differing = (count_a - count_b).total() + (count_b - count_a).total()
+        bits = sum(int(x).bit_count() for x in (order_minhash.parity(a) ^ order_minhash.parity(b)).view(np.uint64))
+        assert bits <= differing and (bits - differing) % 2 == 0
+
+
+def test_crowded_sketches_lose_no_link(spark):
+    """Variants of one text, made up for the test, with one to nine of 120 words exchanged."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(120)]
+        for k in rng.choice(120, rng.integers(1, 10), replace=False):
+            words[k] = f"x{rng.integers(1000)}"
+        rows.append((i, " ".join(words)))
+    shingles = [order_minhash.Shingler()(t) for _, t in rows]
+    keys = [set(order_minhash.sketch_keys(s).tolist()) for s in shingles]
+    label = list(range(150))
+    for i, j in combinations(range(150), 2):
+        if label[i] != label[j] and keys[i] & keys[j] and order_minhash.aligned_similarity(shingles[i], shingles[j]) >= 0.8:
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label]
+    got = order_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
+    assert len(set(label)) > 1
+
+
 def test_exact_dedup_matches_grouping(docs):
     rows, texts = exact_dedup.text_digests(docs), _texts(docs)
     plain = {d: re.sub(r"[\x20\x09-\x0d]", "", t or "") for d, t in texts.items()}
