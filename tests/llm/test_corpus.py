@@ -158,7 +158,7 @@ def test_line_dedup_keeps_first_lines_and_banded_distance_is_exact(spark, docs):
     long, other = "the quick brown fox jumps over the lazy dog", "an entirely different line of some length"
     rows = [(1, f"{long}\nshort\n{other}"), (2, f"{long}s\nshort"), (3, None), (4, ""), (5, f"{other}\n{other}\nnew words that nobody has written yet")]
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("short", 1), 3: (None, 0), 4: ("", 0), 5: ("new words that nobody has written yet", 2)}
+    assert got == {1: (rows[0][1], 0), 2: ("", 2), 3: (None, 0), 4: ("", 0), 5: ("new words that nobody has written yet", 2)}
     pairs = []
     for _ in range(800):
         a = [RANDOM.choice("abé") for _ in range(RANDOM.randint(4, 40))]
@@ -169,6 +169,12 @@ def test_line_dedup_keeps_first_lines_and_banded_distance_is_exact(spark, docs):
     assert all(r.g == r.w if r.w <= 2 else r.g > 2 for r in made.collect())
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "All rights reserved.\n\n}\nPage 1"), (2, "Page 2\n\n \nAll rights reserved."), (3, "}\n\nPage 1\n}")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Page 2\n\n ", 1), 3: ("", 3)}
+
+
 def test_secret_scan_removes_false_positives(spark):
     # Invented keys and order numbers.
     key = lambda: "".join(RANDOM.choice("0123456789abcdef") for _ in range(40))
