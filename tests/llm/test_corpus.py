@@ -175,6 +175,19 @@ def test_short_lines_repeat_only_if_equal(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Page 2\n\n ", 1), 3: ("", 3)}
 
 
+def test_longer_lines_may_differ_in_more_places(spark):
+    lines = [_prose(n) for n in range(12, 72)]
+    changed = []
+    for k, line in enumerate(lines):
+        words = line.split()
+        for i in RANDOM.sample(range(len(words)), len(words) // (8 if k % 2 else 2)):
+            words[i] = "xyz" + words[i][3:]
+        changed.append(" ".join(words))
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(table).collect()}
+    assert got == {1: "\n".join(lines), 2: "\n".join(changed[::2])}
+
+
 def test_secret_scan_removes_false_positives(spark):
     # Invented keys and order numbers.
     key = lambda: "".join(RANDOM.choice("0123456789abcdef") for _ in range(40))
