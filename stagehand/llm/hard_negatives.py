@@ -40,25 +40,33 @@ def threshold_search(
     rows with equal scores.
     """
     scores = np.full(len(rows), -np.inf)
-    used = np.flatnonzero(anchor)
-    if not len(used):
+    up, down = np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)  # dimensions read from the low and the high end
+    if not anchor.any():
         scores[eligible] = 0
         return scores
-    down = anchor[used] > 0
-    ways = lists[used]
-    ways[down] = ways[down, ::-1]
-    left = eligible.copy()
-    came = np.zeros(len(rows), bool)
-    depth, step = 0, FIRST_DEPTH
-    while depth < len(rows):
-        came[ways[:, depth : depth + step]] = True
+    n, left, came = len(rows), eligible.copy(), np.zeros(len(rows), bool)
+
+    def threshold(depth: int) -> float:
+        return rows[lists[up, depth - 1], up] @ anchor[up] + rows[lists[down, n - depth], down] @ anchor[down]
+
+    # No score in a window is above its upper end, so there is nothing to look at before the threshold is below that.
+    highest = min(high for _, high in windows)
+    depth, end = 0, min(FIRST_DEPTH, n)
+    while depth < n:
+        while end < n and threshold(end) >= highest:
+            end = min(2 * end, n)
+        if end < n:
+            came[lists[up, depth:end]] = True
+            came[lists[down, n - end : n - depth]] = True
+        else:
+            came[:] = True  # each list holds every row
         new = np.flatnonzero(came & left)
         left[new] = False
-        scores[new] = rows[new] @ anchor
-        depth, step = min(depth + step, len(rows)), 2 * step
-        threshold = rows[ways[:, depth - 1], used] @ anchor[used]
-        if all(threshold < _last_wanted(scores, low, high, wanted) for low, high in windows):
+        # Picking rows out costs more than multiplying them all, once most have come up.
+        scores[new] = rows[new] @ anchor if 4 * len(new) < n else (rows @ anchor)[new]
+        if all(threshold(end) < _last_wanted(scores, low, high, wanted) for low, high in windows):
             break
+        depth, end = end, min(2 * end, n)
     return scores
 
 
