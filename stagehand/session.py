@@ -72,4 +72,14 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     """
     path = work_root(df.sparkSession, job)
     df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._materialised_at = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialise`` wrote, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table._materialised_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
