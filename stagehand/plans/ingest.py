@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -568,8 +569,13 @@ def drain_batch(
     clock: dt.datetime = DEFAULT_CLOCK,
     batch_id: int = 0,
     feeds: tuple[Feed, ...] = DEFAULT_FEEDS,
+    archive: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Load every routed object of ``listing`` that was not archived before, in upload order."""
+    """Load every routed object of ``listing`` that was not archived before, in upload order.
+
+    ``archive`` moves the objects of the manifest to their archive keys, where
+    they are files.  It is called again after a stop, so it must be able to go on.
+    """
     name, table, _ = route_key(F.col("object_key"), feeds)
     cand = listing.select(
         "object_id", "bucket", "object_key", "sequencer", "uploaded_at",
@@ -581,6 +587,8 @@ def drain_batch(
     movable = _with_archive_names(cand, clock_literal(clock), order, _keys_in_use(listing, earlier))
     movable, clock_col = _record_manifest(run, movable, clock, batch_id)
     if not run.exists("moves", batch_id):
+        if archive is not None:
+            archive(movable)
         movable.select("object_id", "bucket", "archive_key").write.mode("overwrite").parquet(
             run.path("moves", batch_id)
         )
