@@ -94,3 +94,28 @@ def max_before(
     earlier = maxima.select(*group_cols, "_slice", F.max("_m").over(before).alias("_earlier"))
     out = _join_slices(s, earlier, group_cols)
     return out.withColumn(name, F.greatest("_local", "_earlier")).drop("_local", "_earlier", "_slice")
+
+
+def neighbour(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[str],
+    value: Column,
+    name: str,
+    following: bool = False,
+    slices: int | None = None,
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the row before (or ``following``) in the group, in rising ``order``.
+
+    ``value`` must be a struct, so that it is never NULL; ``name`` is NULL where
+    there is no such row.  Each slice hands its outermost row on to its
+    neighbour, so a group of any size is compared without gathering it.
+    """
+    s = _sliced(df, group_cols, [F.col(o) for o in order], slices)
+    shift, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    inside = shift(value).over(Window.partitionBy(*group_cols, "_slice").orderBy(*order))
+    s = s.withColumn("_inside", inside)
+    edges = s.groupBy(*group_cols, "_slice").agg(outermost(value, F.struct(*order)).alias("_edge"))
+    across = shift("_edge").over(Window.partitionBy(*group_cols).orderBy("_slice"))
+    out = _join_slices(s, edges.select(*group_cols, "_slice", across.alias("_across")), group_cols)
+    return out.withColumn(name, F.coalesce("_inside", "_across")).drop("_inside", "_across", "_slice")

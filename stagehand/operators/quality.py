@@ -102,7 +102,7 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _domain_flags(name: str) -> list[tuple[str, str, object]]:
+def domain_flags(name: str) -> list[tuple[str, str, object]]:
     flags = [(c, "max_length", F.length(c) > MAX_TEXT_LENGTH) for c in TEXT_COLUMNS[name]]
     flags += [
         (c, "int32_range", (F.col(c) < INT32_MIN) | (F.col(c) > INT32_MAX))
@@ -113,7 +113,7 @@ def _domain_flags(name: str) -> list[tuple[str, str, object]]:
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Text over 255 code points and integers outside the 32-bit range, per row and column."""
-    return _union([_flag_rows(tables[n], n, _domain_flags(n)) for n in STAGE_TABLES])
+    return _union([_flag_rows(tables[n], n, domain_flags(n)) for n in STAGE_TABLES])
 
 
 def orphan_references(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from stagehand.operators.content import (
     typed_records,
 )
 from stagehand.operators.dedupe import employee_latest_record
+from stagehand.operators.multiline import load_multiline_files
 from stagehand.plans import ingest as I
 from stagehand.plans.reports import hires_by_quarter
 from stagehand.session import configure_session, work_root
@@ -129,6 +130,12 @@ def run_csv_typing(spark: SparkSession, folder: str) -> DataFrame:
     return C.csv_typing(listing, lines)
 
 
+def run_load_multiline_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hire files read with line breaks allowed inside quotes."""
+    _, listing, lines = _landing(spark, folder)
+    return load_multiline_files(listing, lines, feed_for("hired_employees"))
+
+
 def run_utc_normalize(spark: SparkSession, folder: str) -> DataFrame:
     _, listing, lines = _landing(spark, folder)
     return C.utc_normalize(listing, lines)
@@ -169,7 +176,7 @@ def run_archive_move(spark: SparkSession, folder: str, clock: dt.datetime = DEFA
 
 
 def run_load_status(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    run = _ingested(spark, folder, "load_status", clock)
+    run = ingested(spark, folder, "load_status", clock)
     return run.status().drop("batch")
 
 
@@ -185,35 +192,35 @@ def run_load_lineage(spark: SparkSession, folder: str, clock: dt.datetime = DEFA
 
 def run_out_of_order_loads(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     arrivals, listing, _ = _landing(spark, folder)
-    run = _ingested(spark, folder, "out_of_order_loads", clock)
+    run = ingested(spark, folder, "out_of_order_loads", clock)
     return I.out_of_order_loads(run.status(), arrivals, listing)
 
 
 def run_failed_file_superseded(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """Failed files of a load whose key was later uploaded again and loaded."""
     _, listing, _ = _landing(spark, folder)
-    run = _ingested(spark, folder, "failed_file_superseded", clock)
+    run = ingested(spark, folder, "failed_file_superseded", clock)
     return I.superseded_failures(run.status(), listing)
 
 
 def run_archive_reconcile(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """After a load, the objects whose archive moves disagree with the bucket listing."""
     _, listing, _ = _landing(spark, folder)
-    run = _ingested(spark, folder, "archive_reconcile", clock)
+    run = ingested(spark, folder, "archive_reconcile", clock)
     return I.archive_reconcile(listing, run.moved_objects())
 
 
 def run_stage_table_freshness(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """After a load, how far each stage table trails the newest file routed to it."""
     arrivals, _, _ = _landing(spark, folder)
-    run = _ingested(spark, folder, "stage_table_freshness", clock)
+    run = ingested(spark, folder, "stage_table_freshness", clock)
     return I.table_freshness(run.status(), arrivals)
 
 
 # Loads ----------------------------------------------------------------------------
 
 
-def _ingested(spark: SparkSession, folder: str, job: str, clock: dt.datetime) -> I.LoadRun:
+def ingested(spark: SparkSession, folder: str, job: str, clock: dt.datetime) -> I.LoadRun:
     arrivals, listing, lines = _landing(spark, folder)
     run = I.LoadRun(spark, work_root(spark, job), folder)
     I.ingest_batch(run, arrivals, listing, lines, clock, batch_id=0)
@@ -222,13 +229,13 @@ def _ingested(spark: SparkSession, folder: str, job: str, clock: dt.datetime) ->
 
 def run_ingest_landed_files(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load all notified files; return hired_employees as published."""
-    run = _ingested(spark, folder, "ingest_landed_files", clock)
+    run = ingested(spark, folder, "ingest_landed_files", clock)
     return run.table("hired_employees").select(*HIRE_OUTPUT)
 
 
 def run_ingest_to_report(spark: SparkSession, folder: str, clock: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
     """Load all notified files, then the 2021 quarterly report over the published tables."""
-    run = _ingested(spark, folder, "ingest_to_report", clock)
+    run = ingested(spark, folder, "ingest_to_report", clock)
     return hires_by_quarter(run.table("hired_employees"), run.table("departments"), run.table("jobs"), 2021)
 
 
@@ -291,7 +298,7 @@ def run_replace_table(spark: SparkSession, folder: str, clock: dt.datetime = DEF
 # Curated layer and history ------------------------------------------------------------
 
 
-def _passing_hire_rows(listing: DataFrame, lines: DataFrame) -> DataFrame:
+def passing_hire_rows(listing: DataFrame, lines: DataFrame) -> DataFrame:
     chosen = routed_objects(listing).where(F.col("target_table") == "hired_employees")
     verdicts = object_verdicts(listing, lines, DEFAULT_FEEDS, chosen).where(F.col("passed"))
     recs = parsed_records(listing, lines, DEFAULT_FEEDS, chosen)
@@ -314,7 +321,7 @@ def curated_hires_upsert(hires: DataFrame, listing: DataFrame, lines: DataFrame)
         F.lit(None).cast("bigint").alias("source_object_id"),
         F.col("load_row_number").alias("source_record"),
     )
-    rows = _passing_hire_rows(listing, lines).where(F.col("id").isNotNull())
+    rows = passing_hire_rows(listing, lines).where(F.col("id").isNotNull())
     rows = rows.join(listing.select("object_id", "uploaded_at"), "object_id")
     cols = ["id", "employee_name", "hire_datetime", "department_id", "job_id", "object_id", "record_number"]
     last = rows.groupBy("id").agg(
@@ -345,7 +352,7 @@ def run_curated_hires_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def run_load_history_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append every passing hire file to the history once; return the history."""
     _, listing, lines = _landing(spark, folder)
-    rows = _passing_hire_rows(listing, lines).join(
+    rows = passing_hire_rows(listing, lines).join(
         listing.select("object_id", "object_key", "uploaded_at"), "object_id"
     )
     rows = rows.select(

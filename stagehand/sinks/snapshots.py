@@ -28,10 +28,14 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
 
-    def _log_path(self, table: str) -> str:
-        return f"{self.root}/{table}/_commits"
+    def _log_path(self, table: str | None) -> str:
+        """A table's own log, or the one for commits of several tables."""
+        return f"{self.root}/{table}/_commits" if table else f"{self.root}/_commits"
 
     def commits(self, table: str) -> DataFrame:
+        return self._log(table).unionByName(self._log(None).where(F.col("table") == table))
+
+    def _log(self, table: str | None) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(table))
         except Exception as exc:  # no commit has been written yet
@@ -63,14 +67,27 @@ class SnapshotStore:
 
     def publish(self, table: str, df: DataFrame, batch_id: int) -> str:
         """Write ``df`` as batch ``batch_id``'s version of ``table`` and commit it."""
-        version = f"batch={batch_id}"
-        path = f"{self.root}/{table}/{version}"
-        if self.committed_batch(table, batch_id):
-            return path
+        if not self.committed_batch(table, batch_id):
+            self._commit(table, [self._write(table, df, batch_id)])
+        return self._version_path(table, batch_id)
+
+    def publish_together(self, tables: dict[str, DataFrame], batch_id: int) -> None:
+        """Write a version of each table, then switch to all of them with one commit.
+
+        A run that stops before that leaves every table at its old version.
+        """
+        if not all(self.committed_batch(table, batch_id) for table in tables):
+            self._commit(None, [self._write(table, df, batch_id) for table, df in tables.items()])
+
+    def _version_path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch={batch_id}"
+
+    def _write(self, table: str, df: DataFrame, batch_id: int) -> tuple:
+        path = self._version_path(table, batch_id)
         df.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(table, version, path, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            _LOG_SCHEMA,
-        )
-        entry.coalesce(1).write.mode("append").json(self._log_path(table))
-        return path
+        return table, f"batch={batch_id}", path, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def _commit(self, table: str | None, entries: list[tuple]) -> None:
+        """Add the entries as one file, which readers see whole or not at all."""
+        log = self.spark.createDataFrame(entries, _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").json(self._log_path(table))

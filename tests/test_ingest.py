@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stagehand.functions.routing import DEFAULT_FEEDS, Feed, column_kinds
 from stagehand.plans import ingest as I
-from stagehand.plans.landing import _ingested, curated_hires_upsert, dimension_snapshot_diff
+from stagehand.plans.landing import ingested, curated_hires_upsert, dimension_snapshot_diff
 from stagehand.sinks.history import append_once
 
 LISTING = "object_id bigint, bucket string, object_key string, sequencer string, uploaded_at timestamp_ntz"
@@ -171,7 +171,7 @@ def test_curated_upsert_history_and_diff(spark):
 
 
 def test_out_of_order_loads_match_brute_force(spark, sf001):
-    run = _ingested(spark, sf001, "out_of_order_test", CLOCK)
+    run = ingested(spark, sf001, "out_of_order_test", CLOCK)
     arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet")
     listing = spark.read.parquet(f"{sf001}/landed_objects.parquet")
     got = I.out_of_order_loads(run.status(), arrivals, listing)
