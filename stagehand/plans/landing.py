@@ -31,6 +31,7 @@ from stagehand.operators.multiline import load_multiline_files
 from stagehand.plans import ingest as I
 from stagehand.plans.reports import hires_by_quarter
 from stagehand.session import configure_session, work_root
+from stagehand.sinks.curated import CuratedTable, snapshot_updates
 from stagehand.sinks.history import append_once
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import read_table, table_path
@@ -340,13 +341,15 @@ def curated_hires_upsert(hires: DataFrame, listing: DataFrame, lines: DataFrame)
 
 
 def run_curated_hires_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge landed hire files into the curated table and publish it as a new version."""
+    """Merge the landed hire files into a curated table that starts from the loaded snapshot."""
     _, listing, lines = _landing(spark, folder)
-    hires = read_table(spark, folder, "hired_employees")
-    work = work_root(spark, "curated_hires")
-    store = SnapshotStore(spark, f"{work}/tables")
-    store.publish("curated_hires", curated_hires_upsert(hires, listing, lines), batch_id=0)
-    return store.read("curated_hires")
+    table = CuratedTable(spark, work_root(spark, "curated_hires"))
+    table.merge(snapshot_updates(read_table(spark, folder, "hired_employees")), 0)
+    rows = passing_hire_rows(listing, lines).join(listing.select("object_id", "uploaded_at"), "object_id")
+    table.merge(rows.withColumnsRenamed({"object_id": "source_object_id", "record_number": "source_record"}), 1)
+    source = F.when(F.col("source_object_id").isNull(), F.lit("stage")).otherwise(F.lit("landed")).alias("source")
+    columns = ("id", "employee_name", "hire_datetime", "department_id", "job_id", source, "source_object_id", "source_record")
+    return table.read().select(*columns)
 
 
 def run_load_history_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,11 @@ def hires_by_quarter(
         .groupBy("department_id", "job_id")
         .agg(*_quarter_counts())
     )
+    return quarterly_report(pairs, departments, jobs, ordered)
+
+
+def quarterly_report(pairs: DataFrame, departments: DataFrame, jobs: DataFrame, ordered: bool = True) -> DataFrame:
+    """The report of ``hires_by_quarter`` from counts q1 to q4 per department_id and job_id."""
     joined = _department_dim(departments).join(
         pairs, F.col("_d_id") == F.col("department_id"), "left"
     ).join(_job_dim(jobs), F.col("job_id") == F.col("_j_id"), "left")
