@@ -13,6 +13,8 @@ from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import STAGE_TABLES, read_stage
 
 REJECTED = "rejected_rows"
+# JSON would cut timestamps to milliseconds.
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def judged_rows(table: DataFrame, name: str) -> DataFrame:
@@ -42,7 +44,7 @@ def publish_clean_tables(store: SnapshotStore, tables: dict[str, DataFrame], bat
     clean = {name: rows.where(F.size("reasons") == 0).drop("reasons") for name, rows in judged.items()}
     about = [F.col("load_row_number"), F.col("id")]
     rejected = [
-        rows.where(F.size("reasons") > 0).select(F.lit(name).alias("table_name"), *about, "reasons", F.to_json(F.struct(*tables[name].columns)).alias("row"))
+        rows.where(F.size("reasons") > 0).select(F.lit(name).alias("table_name"), *about, "reasons", F.to_json(F.struct(*tables[name].columns), _EXACT).alias("row"))
         for name, rows in judged.items()
     ]
     store.publish_together({**clean, REJECTED: reduce(DataFrame.unionByName, rejected)}, batch_id)

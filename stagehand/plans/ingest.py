@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagehand.functions.calendar import DEFAULT_CLOCK, clock_literal
-from stagehand.functions.routing import DEFAULT_FEEDS, Feed, feed_for, route_key
+from stagehand.functions.routing import DEFAULT_FEEDS, LINEAGE_COLUMNS, Feed, feed_for, route_key
 from stagehand.operators.content import object_verdicts, parsed_records, typed_records
 from stagehand.operators.events import event_records, event_validation, route_files
 from stagehand.operators.ordering import max_before, positions
@@ -495,6 +495,14 @@ class LoadRun:
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
+    def feed_table(self, feed: Feed) -> DataFrame:
+        """The feed's table; empty, with its declared columns, as long as no file has loaded."""
+        if self.store.current_path(feed.table):
+            return self.table(feed.table)
+        kinds = {"timestamp": "timestamp_ntz"}
+        columns = [f"{name} {kinds.get(kind, kind)}" for name, kind in (*feed.columns, *LINEAGE_COLUMNS)]
+        return self.spark.createDataFrame([], ", ".join(columns))
+
 
 def _record_manifest(run: LoadRun, movable: DataFrame, clock: dt.datetime, batch_id: int) -> tuple[DataFrame, F.Column]:
     """Write the batch's movable records and clock once; replays reuse what was written."""

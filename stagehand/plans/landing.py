@@ -27,6 +27,7 @@ from stagehand.operators.content import (
     typed_records,
 )
 from stagehand.operators.dedupe import employee_latest_record
+from stagehand.operators.inference import infer_file_columns
 from stagehand.operators.multiline import load_multiline_files
 from stagehand.plans import ingest as I
 from stagehand.plans.reports import hires_by_quarter
@@ -137,6 +138,12 @@ def run_load_multiline_files(spark: SparkSession, folder: str) -> DataFrame:
     return load_multiline_files(listing, lines, feed_for("hired_employees"))
 
 
+def run_infer_file_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Header, names and types of every landed file."""
+    _, listing, lines = _landing(spark, folder)
+    return infer_file_columns(listing, lines)
+
+
 def run_utc_normalize(spark: SparkSession, folder: str) -> DataFrame:
     _, listing, lines = _landing(spark, folder)
     return C.utc_normalize(listing, lines)
