@@ -40,7 +40,10 @@ def profile(text: str | None, vectors: np.ndarray, slots: np.ndarray) -> np.ndar
     bundle adds them up, weighted by the square root of how often each occurs.
     """
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), "<u4")
-    at = np.where(codes < 0x10000, slots[np.minimum(codes, 0xFFFF)], codes % (LETTERS - 1) + 1)
+    at = slots[np.minimum(codes, 0xFFFF)]
+    if (high := codes > 0xFFFF).any():  # rare letters, and emoji, which are none
+        found, place = np.unique(codes[high], return_inverse=True)
+        at[high] = np.array([c % (LETTERS - 1) + 1 if chr(c).isalpha() else 0 for c in found.tolist()])[place]
     at = at[(at > 0) | np.concatenate([[True], at[:-1] > 0])]
     if not at.any():
         return None

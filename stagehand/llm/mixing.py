@@ -80,7 +80,7 @@ def mix_sources(
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
     n_slices = F.ceil(F.col("_rows") / ROWS_PER_SLICE)
     queue = (
-        sized.join(sources.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
+        sized.join(sources.select(F.col("source").alias("_s"), "source_size", "target", "_rows", F.col("ramp").alias("_ramp")), F.col("source").eqNullSafe(F.col("_s")))
         .withColumn("_draw", draw)
         .withColumn("_slice", F.floor(F.shiftrightunsigned("_draw", 32) / F.lit(float(1 << 31)) * n_slices))
     )
@@ -102,8 +102,8 @@ def mix_sources(
         .where("taken > 0 or pass = 0")
     )
     share = F.least(F.lit(1.0), (F.col("_begin") + F.col("taken") / 2) / F.greatest(F.col("target"), F.lit(1.0)))
-    steady = 1 - F.col("ramp")
-    root = F.sqrt(steady * steady + 4 * F.col("ramp") * share)
+    steady = 1 - F.col("_ramp")
+    root = F.sqrt(steady * steady + 4 * F.col("_ramp") * share)
     return (
         placed.withColumn("position", F.coalesce(2 * share / F.nullif(steady + root, F.lit(0.0)), F.lit(0.0)))
         .select(*sized.columns, *made)

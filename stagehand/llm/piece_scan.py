@@ -196,7 +196,7 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> Da
     states = matrices.groupBy("key").applyInPandas(combine, "key string, k bigint, skip bigint, over bigint")
     coded = chunks.join(states, ["key", "k"]).mapInPandas(between, "key string, k bigint, ids array<int>")
     joined = coded.groupBy("key").agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("k", "ids"))), lambda x: x["ids"])).alias("ids"))
-    return short.unionByName(giants.join(joined, F.md5("text") == F.col("key")).select(*out.names))
+    return short.unionByName(giants.join(joined.withColumnRenamed("key", "_text_md5"), F.md5("text") == F.col("_text_md5")).select(*out.names))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

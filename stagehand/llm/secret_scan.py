@@ -12,6 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagehand.session import materialise
+
 # A candidate is a run of at least 12 key characters with a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}"
 AROUND = 40
@@ -79,24 +81,32 @@ def describe(findings: DataFrame) -> DataFrame:
     return findings.withColumns({name: made[name].cast("double") for name in FEATURES})
 
 
-def train_forest(labelled: DataFrame, max_training: int = MAX_TRAINING) -> PipelineModel:
+def train_forest(labelled: DataFrame, max_training: int = MAX_TRAINING) -> PipelineModel | float:
     """Fits the forest on findings with a column ``is_secret`` (0 or 1).
 
     Of more than ``max_training`` findings, those with the smallest hashes are
-    used.  Both labels must occur.
+    used.  They are written out first, since fitting reads them many times.  If
+    all have the same label there is nothing to learn, and that label is
+    returned; without any findings it is 1, so that all candidates are reviewed.
     """
     drawn = labelled.dropna(subset=["is_secret"]).orderBy(F.xxhash64("doc_id", "place", "value")).limit(max_training)
-    rows = describe(drawn).withColumn("label", F.col("is_secret").cast("double"))
+    rows = materialise(describe(drawn).withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
+    low, high = rows.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return 1.0 if low is None else low
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=SEED, featuresCol="inputs")
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="inputs"), forest]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, forest: PipelineModel | float) -> DataFrame:
     """Every candidate with the probability that it is a secret, and the verdict.
 
     Columns: doc_id, place, value, probability, is_secret.  False positives stay
     in the result with is_secret false, so nothing is lost for review.
     """
-    scored = forest.transform(describe(find_candidates(docs)))
-    p = F.get(vector_to_array("probability"), F.lit(1))
+    if isinstance(forest, float):
+        scored, p = find_candidates(docs), F.lit(forest)
+    else:
+        scored = forest.transform(describe(find_candidates(docs)))
+        p = F.get(vector_to_array("probability"), F.lit(1))
     return scored.select("doc_id", "place", "value", p.alias("probability"), (p >= 0.5).alias("is_secret"))

@@ -92,13 +92,13 @@ def _predict(link: Link, table: np.ndarray, hashes: list[np.ndarray], earlier: n
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_training: int = MAX_TRAINING) -> list[Link]:
     """Fits one classifier per category, in order, on at most ``max_training`` labelled documents.
 
-    ``labels`` has doc_id and a 0/1 column per category; rows with a NULL in
-    one of them are left out.  Each classifier also sees the probabilities of
+    ``labels`` has doc_id and a 0/1 column per category; a NULL leaves the
+    document out for that category only.  Each classifier also sees the probabilities of
     the categories before it.  In training these are out-of-fold predictions,
     made by models that hadn't seen the document, as they will be in use.
     Without labelled documents the chain is empty, and nothing is toxic.
     """
-    marked = labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).dropna()
+    marked = labels.select("doc_id", *[F.col(c).cast("int") for c in categories]).dropna(how="all", subset=categories)
     marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
     found = docs.select("doc_id", "text").join(marked, "doc_id")
 
@@ -116,13 +116,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_tra
     fold = np.arange(len(hashes)) % FOLDS
     earlier, chain = np.zeros((len(hashes), 0)), []
     for category in categories:
-        y = rows[category].to_numpy()
-        chain.append(_fit_link(category, hashes, earlier, y))
+        y = rows[category].to_numpy(zero_copy_only=False).astype(float)
+        if np.isnan(y).all():  # nobody has looked for it, so it counts as absent
+            y[:] = 0
+        known = np.flatnonzero(~np.isnan(y))
+        chain.append(_fit_link(category, [hashes[i] for i in known], earlier[known], y[known]))
         if category == categories[-1]:
             break
         held = np.zeros(len(y))
         for k in range(FOLDS):
-            learn, test = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+            learn, test = known[fold[known] != k], np.flatnonzero(fold == k)
             if len(learn) and len(test):
                 link = _fit_link(category, [hashes[i] for i in learn], earlier[learn], y[learn])
                 held[test] = _predict(link, link.columns(), [hashes[i] for i in test], earlier[test])
@@ -145,7 +148,7 @@ def score_categories(docs: DataFrame, chain: list[Link]) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             hashes = [gram_hashes(t) for t in texts]
-            empty = np.array([not t or t.upper() == t.lower() for t in texts], bool)
+            empty = np.array([not any(map(str.isalpha, t or "")) for t in texts], bool)
             p = np.zeros((len(texts), 0))
             for link, table in zip(chain, tables, strict=True):
                 p = np.column_stack([p, _predict(link, table, hashes, p)])
