@@ -131,7 +131,8 @@ def quarterly_hiring_forecast(hires: DataFrame, departments: DataFrame) -> DataF
     quarter that the data end in is left out, and is the one forecast, unless
     hires reach into its last week; a few early rows would otherwise pass for a
     whole quarter.  Quarters without hires count as 0 from a department's first
-    hire on.
+    hire on.  A few hires dated years ahead by mistake don't move the end: quarters
+    behind a year without hires are left out if they hold under one in a hundred.
     """
     quarter = (F.year("hire_datetime") * 4 + F.quarter("hire_datetime") - 1).cast("long")
     counts = (
@@ -139,6 +140,12 @@ def quarterly_hiring_forecast(hires: DataFrame, departments: DataFrame) -> DataF
         .groupBy("department_id", quarter.alias("t"))
         .agg(F.count("id").alias("y"), F.max("hire_datetime").alias("latest"))
     )
+    totals = counts.groupBy("t").agg(F.sum("y").alias("n"))  # one row per quarter
+    order = Window.orderBy("t")
+    rest = F.sum("n").over(order.rowsBetween(0, Window.unboundedFollowing)) / F.sum("n").over(Window.partitionBy())
+    astray = totals.select("t", ((F.col("t") - F.lag("t").over(order) > 4) & (rest < 0.01)).alias("astray"))
+    stray = astray.where("astray").agg(F.min("t")).first()[0]
+    counts = counts if stray is None else counts.where(F.col("t") < stray)
     end = F.add_months(F.date_trunc("quarter", "latest"), 3)
     last = counts.agg(F.max(F.struct("latest", (F.col("t") - (F.datediff(end, "latest") > 7).cast("int")).alias("t")))["t"]).first()[0]
     last = -1 if last is None else last

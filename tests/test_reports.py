@@ -250,3 +250,12 @@ def test_rollup_of_a_year_without_hires_is_one_total(spark, sf001):
 
 def read_stage_tables(spark, folder):
     return [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("hired_employees", "departments", "jobs")]
+
+
+def test_one_hire_dated_far_ahead_does_not_spoil_the_forecast(spark):
+    schema = "id bigint, hire_datetime timestamp_ntz, department_id bigint"
+    rows = [(k, dt.datetime(2020 + k % 2, 1 + k % 12, 28), 1) for k in range(240)]
+    names = spark.createDataFrame([(1, "Sales")], "id bigint, department_name string")
+    plain = trends.quarterly_hiring_forecast(spark.createDataFrame(rows, schema), names).collect()
+    stray = trends.quarterly_hiring_forecast(spark.createDataFrame([*rows, (999, dt.datetime(2099, 1, 1), 1)], schema), names).collect()
+    assert plain == stray
