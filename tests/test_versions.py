@@ -165,7 +165,7 @@ def test_curated_report_is_the_same_in_any_order(spark):
 
 
 def test_inferred_columns(spark):
-    contents = [b"code,price,when\n1,2.5,2021-01-01 10:00\n2,3,2021-01-01T10:00:00Z,x", b"a,b\nc,d", b'1,"open\n2"', b"5,NA\n7.0,", b"name\n\n1"]
+    contents = [b"code,price,when\n1,2.5,2021-01-01 10:00:00\n2,3,2021-01-01T10:00:00Z,x", b"a,b\nc,d", b'1,"open\n2"', b"5,NA\n7.0,", b"name\n\n1"]
     listing, lines = _landing(spark, [(k, f"any/{k}", c, DAY) for k, c in enumerate(contents)])
     got = {(r.object_id, r.column_pos): tuple(r)[2:] for r in infer_file_columns(listing, lines).collect()}
     assert got == {
