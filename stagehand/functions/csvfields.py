@@ -77,6 +77,11 @@ def unquote_fields(fields: Column) -> Column:
     return F.transform(fields, one)
 
 
+def first_field(line: Column | str) -> Column:
+    """The first field of a line, unquoted; the others are not looked at."""
+    return F.get(unquote_fields(F.array(F.regexp_extract(F.concat(F.lit(","), _col(line)), _FIELD, 1))), 0)
+
+
 def missing_to_null(value: Column | str) -> Column:
     """NULL for the missing-value tokens, the text unchanged otherwise."""
     v = _col(value)

@@ -23,6 +23,7 @@ from stagehand.functions.csvfields import (
 )
 from stagehand.functions.routing import DEFAULT_FEEDS, SURPLUS_FIELDS, Feed, route_key
 from stagehand.functions.timeparse import iso_to_utc
+from stagehand.operators.ordering import neighbour
 from stagehand.session import cut_lineage
 
 BOM = "EFBBBF"
@@ -92,6 +93,14 @@ def content_lines(lines: DataFrame, stats: DataFrame) -> DataFrame:
     ).withColumn("blank", F.length("text") == 0)
 
 
+def lines_after(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Places (object_id, line_pos) of the lines right after ``chosen(object_id, line_pos)``, blank ones included."""
+    places = lines.join(chosen.select("object_id").distinct(), "object_id", "left_semi").select("object_id", "line_pos").distinct()
+    paired = neighbour(places, ["object_id"], ["line_pos"], F.struct("line_pos"), "_next", following=True)
+    paired = paired.join(chosen, ["object_id", "line_pos"], "left_semi").where(F.col("_next").isNotNull())
+    return paired.select("object_id", F.col("_next.line_pos").alias("line_pos"))
+
+
 def number_records(text_lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame:
     """Number the non-blank lines of each object 1..n in line order.
 

@@ -29,6 +29,7 @@ from stagehand.operators.content import (
 from stagehand.operators.dedupe import employee_latest_record
 from stagehand.operators.inference import infer_file_columns
 from stagehand.operators.multiline import load_multiline_files
+from stagehand.operators.salvage import salvage_failed_files
 from stagehand.plans import ingest as I
 from stagehand.plans.reports import hires_by_quarter
 from stagehand.session import configure_session, work_root
@@ -160,6 +161,12 @@ def run_quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     return C.quarantine_bad_files(listing, lines, quarantine_path=f"{work}/quarantine")
 
 
+def run_salvage_failed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all failed files, rescued or with the reason why not."""
+    _, listing, lines = _landing(spark, folder)
+    return salvage_failed_files(listing, lines, work_root(spark, "salvage_failed_files"))
+
+
 # Archive, status and winners --------------------------------------------------------
 
 

@@ -62,6 +62,10 @@ class SnapshotStore:
             raise FileNotFoundError(f"table {table} has no committed version and no seed")
         return self.spark.read.parquet(path)
 
+    def read_batch(self, table: str, batch_id: int) -> DataFrame:
+        """What the committed batch ``batch_id`` wrote to ``table``."""
+        return self.spark.read.parquet(self._version_path(table, batch_id))
+
     def committed_batch(self, table: str, batch_id: int) -> bool:
         return self.commits(table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
