@@ -158,7 +158,7 @@ def block_facts(lines: DataFrame, block: int = POSITIONS_PER_BLOCK) -> DataFrame
 
 
 def numbered_content(
-    lines: DataFrame, block: int = POSITIONS_PER_BLOCK, facts: DataFrame | None = None
+    lines: DataFrame, block: int = POSITIONS_PER_BLOCK, facts: DataFrame | None = None, objects: DataFrame | None = None
 ) -> DataFrame:
     """``number_records(content_lines(lines, object_stats(lines)))`` in two passes over ``lines``.
 
@@ -168,8 +168,10 @@ def numbered_content(
     running count of earlier blocks comes from the same small table.  The
     second pass numbers each block's lines by a window over (object, block),
     so no task holds more than one block of a hot object.  ``facts``, when
-    given, must be ``block_facts(lines, block)``.
-    Columns: object_id, line_pos, record_number, text.
+    given, must be ``block_facts`` of the lines to number; lines of other
+    objects are left out.  Other columns of ``objects(object_id, ...)`` come
+    along in the small table, so lines are never joined by their object alone.
+    Columns: object_id, line_pos, record_number, text, and those of ``objects``.
     """
     line = F.col("line")
     bom = F.unhex(F.lit(BOM))
@@ -182,16 +184,20 @@ def numbered_content(
         .where(F.col("_ok"))
         .select("object_id", F.col("_of.pos").alias("first_pos"), F.col("_of.bom_only").alias("_drop"))
     )
+    carried = [c for c in objects.columns if c != "object_id"] if objects is not None else []
+    if carried:
+        good = good.join(objects, "object_id")
     counts = facts.join(good, "object_id").select(
         "object_id",
         "_blk",
         "first_pos",
+        *carried,
         (F.col("_n") - F.when(F.col("_drop") & (F.floor(F.col("first_pos") / F.lit(block)) == F.col("_blk")), 1)
          .otherwise(0)).alias("_n"),
     )
     before = Window.partitionBy("object_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "object_id", "_blk", "first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+        "object_id", "_blk", "first_pos", *carried, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
     no_bom = F.when(
         (F.col("line_pos") == F.col("first_pos")) & (F.substring(line, 1, 3) == bom),
@@ -202,7 +208,7 @@ def numbered_content(
         F.substring("_b", -1, 1) == cr,
         F.expr("substring(_b, 1, length(_b) - 1)"),
     ).otherwise(F.col("_b"))
-    text = t.select("object_id", "_blk", "_off", "line_pos", no_cr.cast("string").alias("text")).where(
+    text = t.select("object_id", "_blk", "_off", "line_pos", *carried, no_cr.cast("string").alias("text")).where(
         F.length("text") > 0
     )
     local = F.row_number().over(Window.partitionBy("object_id", "_blk").orderBy("line_pos"))
@@ -211,6 +217,7 @@ def numbered_content(
         "line_pos",
         (local + F.col("_off")).cast("bigint").alias("record_number"),
         "text",
+        *carried,
     )
 
 
@@ -231,9 +238,9 @@ def parsed_records(
     """
     chosen = objects if objects is not None else routed_objects(listing, feeds)
     chosen = chosen.select("object_id", "target_table")
-    sel_lines = lines.join(chosen.select("object_id"), "object_id", "left_semi")
-    numbered = numbered_content(sel_lines, facts=facts)
-    numbered = numbered.join(chosen, "object_id")
+    if facts is None:
+        facts = block_facts(lines.join(chosen.select("object_id"), "object_id", "left_semi"))
+    numbered = numbered_content(lines, facts=facts, objects=chosen)
     if headed := [feed.table for feed in feeds if feed.has_header]:
         # The first record of these feeds' files is a header; numbering starts behind it.
         header = F.col("target_table").isin(headed).cast("bigint")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stagehand.functions.calendar import DEFAULT_CLOCK, clock_literal
 from stagehand.functions.routing import DEFAULT_FEEDS, LINEAGE_COLUMNS, Feed, feed_for, route_key
 from stagehand.operators.content import object_verdicts, parsed_records, typed_records
-from stagehand.operators.events import event_records, event_validation, route_files
+from stagehand.operators.events import event_records, event_validation
 from stagehand.operators.ordering import max_before, positions
 from stagehand.session import cut_lineage, is_complete
 from stagehand.sinks.snapshots import SnapshotStore
@@ -86,9 +86,9 @@ def _keys_in_use(listing: DataFrame, moves: DataFrame | None = None) -> DataFram
 
 def notified_records(arrivals: DataFrame, feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> DataFrame:
     """Every notification record with its route (file_name, target_table, reason)."""
-    recs = event_records(arrivals)
-    routes = route_files(recs, feeds).select("event_id", "record_pos", "file_name", "target_table", "reason")
-    return recs.join(routes, ["event_id", "record_pos"], "left")
+    named = F.col("bucket").isNotNull() & F.col("object_key").isNotNull()
+    routes = zip(("file_name", "target_table", "reason"), route_key(F.col("object_key"), feeds), strict=True)
+    return event_records(arrivals).select("*", *(F.when(named, value).alias(name) for name, value in routes))
 
 
 def _named_objects(records: DataFrame, listing: DataFrame) -> DataFrame:
@@ -202,7 +202,10 @@ def archive_reconcile(listing: DataFrame, moves: DataFrame, feeds: tuple[Feed, .
 
 
 def _verdicts_for(movable: DataFrame, listing: DataFrame, lines: DataFrame, feeds) -> DataFrame:
+    """Whether each movable file loads; only the range of the listing that holds them is read."""
     objects = movable.select("object_id", "target_table").distinct()
+    low, high = objects.agg(F.min("object_id"), F.max("object_id")).first()
+    lines = lines.where(F.col("object_id").between(low, high))
     return object_verdicts(listing, lines, feeds, objects).select("object_id", "passed", "reason")
 
 
@@ -552,16 +555,15 @@ def ingest_batch(
         movable.select("object_id", "bucket", "archive_key").write.mode("overwrite").parquet(
             run.path("moves", batch_id)
         )
-    verdicts = _verdicts_for(movable, listing, lines, feeds)
     if not run.exists("verdicts", batch_id):
-        verdicts.write.mode("overwrite").parquet(run.path("verdicts", batch_id))
+        _verdicts_for(movable, listing, lines, feeds).write.mode("overwrite").parquet(run.path("verdicts", batch_id))
     verdicts = run.spark.read.parquet(run.path("verdicts", batch_id))
     _publish_winners(
         run, listing, lines, movable, verdicts, ["received_at", "event_id", "record_pos"], clock_col, batch_id, feeds
     )
-    status = load_status(arrivals, listing, movable, verdicts, feeds)
-    status.write.mode("overwrite").parquet(run.path("status", batch_id))
-    event_outcomes(run.spark.read.parquet(run.path("status", batch_id)), arrivals).write.mode("overwrite").json(
+    load_status(arrivals, listing, movable, verdicts, feeds).write.mode("overwrite").parquet(run.path("status", batch_id))
+    status = run.spark.read.parquet(run.path("status", batch_id))
+    event_outcomes(status, arrivals).write.mode("overwrite").json(
         run.path("outcomes", batch_id)
     )
     skipped = status.where(F.col("outcome").startswith("skipped") | (F.col("outcome") == "invalid_record"))
@@ -600,9 +602,8 @@ def drain_batch(
         movable.select("object_id", "bucket", "archive_key").write.mode("overwrite").parquet(
             run.path("moves", batch_id)
         )
-    verdicts = _verdicts_for(movable, listing, lines, feeds)
     if not run.exists("verdicts", batch_id):
-        verdicts.write.mode("overwrite").parquet(run.path("verdicts", batch_id))
+        _verdicts_for(movable, listing, lines, feeds).write.mode("overwrite").parquet(run.path("verdicts", batch_id))
     verdicts = run.spark.read.parquet(run.path("verdicts", batch_id))
     _publish_winners(
         run, listing, lines, movable, verdicts, ["uploaded_at", "sequencer", "object_id"], clock_col, batch_id, feeds

@@ -279,6 +279,7 @@ def replace_table(
     obj = listing.where(F.col("object_id") == object_id)
     name, routed_table, _ = route_key(F.col("object_key"))
     chosen = obj.select("object_id", F.lit(table).alias("target_table"))
+    lines = lines.where(F.col("object_id") == object_id)
     verdict = object_verdicts(listing, lines, DEFAULT_FEEDS, chosen).collect()
     if verdict and verdict[0]["passed"]:
         file_name = obj.select(name.alias("n")).collect()[0]["n"]
