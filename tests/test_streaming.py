@@ -97,3 +97,17 @@ def test_stream_running_counts(spark):
         .agg(F.count("id").alias("n_hires"))
     )
     assert got == want
+
+
+def test_first_deliveries_of_files_in_any_order_of_time(spark):
+    """Files that are months apart, newest first, with a body's repeat before its first delivery."""
+    late, early = dt.datetime(2022, 3, 1), dt.datetime(2021, 6, 2)
+    a, b, c = (json.dumps({"Records": [{"n": n}]}) for n in range(3))
+    files = [[(5, late, a), (6, late, a)], [(2, early + dt.timedelta(hours=3), b), (3, early, c)], [(1, early, b), (4, early + dt.timedelta(hours=1), c)]]
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-")
+    for rows in files:
+        spark.createDataFrame(rows, S.ARRIVALS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        S.stream_dedup_deliveries(S.read_stream(spark, src, S.ARRIVALS_SCHEMA), f"{work}/out", f"{work}/ck")
+    written = spark.read.schema(S.ARRIVALS_SCHEMA).parquet(f"{work}/out")
+    assert sorted(r.event_id for r in written.collect()) == [1, 2, 3, 5]
+    assert sorted(r.event_id for r in S.first_deliveries(written).collect()) == [1, 3, 5]
