@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stagehand.operators.events import event_validation
 from stagehand.plans import ingest as I
 from stagehand.sinks.snapshots import SnapshotStore
+from stagehand.sources.tables import LANDING_TABLES, STAGE_TABLES, table_path
 from stagehand.streaming import jobs as S
 from tests.helpers import spark_rows
 from tests.test_ingest import CLOCK, _landing, _stage_folder
@@ -111,3 +113,30 @@ def test_first_deliveries_of_files_in_any_order_of_time(spark):
     written = spark.read.schema(S.ARRIVALS_SCHEMA).parquet(f"{work}/out")
     assert sorted(r.event_id for r in written.collect()) == [1, 2, 3, 5]
     assert sorted(r.event_id for r in S.first_deliveries(written).collect()) == [1, 3, 5]
+
+
+class Counted(Exception):
+    """Carries the number of micro-batches of a stream."""
+
+
+def _count_batches(stream, *_):
+    seen = []
+    query = stream.writeStream.foreachBatch(lambda batch, batch_id: seen.append(batch_id))
+    query.option("checkpointLocation", tempfile.mkdtemp(prefix="stream-")).trigger(availableNow=True).start().awaitTermination()
+    raise Counted(len(seen))
+
+
+@pytest.mark.parametrize(
+    ("module", "job", "run"),
+    [
+        (S, "stream_hires_by_department_quarter", S.run_stream_hires_by_department_quarter),
+    ],
+)
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, monkeypatch, module, job, run):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in (*STAGE_TABLES, *LANDING_TABLES):
+        spark.range(0, 3, 1, 3).write.parquet(table_path(folder, name))
+    monkeypatch.setattr(module, job, _count_batches)
+    with pytest.raises(Counted) as counted:
+        run(spark, folder)
+    assert counted.value.args == (1,)
