@@ -132,6 +132,7 @@ def _count_batches(stream, *_):
         (S, "stream_hires_by_department_quarter", S.run_stream_hires_by_department_quarter),
         (S, "stream_ingest_arrivals", S.run_stream_load_status),
         (S, "stream_ingest_arrivals", S.run_stream_ingest_arrivals),
+        (S, "stream_ingest_arrivals", S.run_stream_to_report),
     ],
 )
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, monkeypatch, module, job, run):
