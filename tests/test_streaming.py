@@ -133,6 +133,7 @@ def _count_batches(stream, *_):
         (S, "stream_ingest_arrivals", S.run_stream_load_status),
         (S, "stream_ingest_arrivals", S.run_stream_ingest_arrivals),
         (S, "stream_ingest_arrivals", S.run_stream_to_report),
+        (S, "stream_ingest_listing", S.run_stream_ingest_listing),
     ],
 )
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, monkeypatch, module, job, run):
