@@ -134,6 +134,7 @@ def _count_batches(stream, *_):
         (S, "stream_ingest_arrivals", S.run_stream_ingest_arrivals),
         (S, "stream_ingest_arrivals", S.run_stream_to_report),
         (S, "stream_ingest_listing", S.run_stream_ingest_listing),
+        (S, "stream_arrival_counts_windowed", S.run_stream_arrival_counts_windowed),
     ],
 )
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, monkeypatch, module, job, run):
