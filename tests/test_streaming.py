@@ -11,6 +11,7 @@ from stagehand.operators.events import event_validation
 from stagehand.plans import ingest as I
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import LANDING_TABLES, STAGE_TABLES, table_path
+from stagehand.streaming import curated
 from stagehand.streaming import jobs as S
 from tests.helpers import spark_rows
 from tests.test_ingest import CLOCK, _landing, _stage_folder
@@ -135,6 +136,7 @@ def _count_batches(stream, *_):
         (S, "stream_ingest_arrivals", S.run_stream_to_report),
         (S, "stream_ingest_listing", S.run_stream_ingest_listing),
         (S, "stream_arrival_counts_windowed", S.run_stream_arrival_counts_windowed),
+        (curated, "stream_curated_report", curated.run_stream_curated_report),
     ],
 )
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, monkeypatch, module, job, run):
