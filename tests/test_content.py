@@ -1,6 +1,7 @@
 """CSV records, typing and numbering on small landed objects built by the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from stagehand.operators.content import (
     object_stats,
     object_utf8_check,
     object_verdicts,
+    record_checks,
 )
 
 LISTING_SCHEMA = "object_id bigint, bucket string, object_key string, sequencer string, uploaded_at timestamp_ntz"
@@ -203,3 +205,12 @@ def test_long_quoted_field_and_line_ends_in_numbers(spark):
     assert len(rows.first()["f"][1]) == 1_000_000
     bad = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "v string").select(integer_value("v").alias("n"))
     assert [r["n"] for r in bad.collect()] == [None, None, 12]
+
+
+def test_record_checks_compile_to_methods_that_run_fast(spark):
+    """The JVM interprets methods of more than 8,000 bytes forever."""
+    rows = spark.range(2).select("id", F.split(F.col("id").cast("string"), ",").alias("fields"), F.col("id").cast("string").alias("target_table"))
+    checked = record_checks(rows.withColumn("n_fields", F.size("fields")).withColumn("open_quote", F.col("id") > 5))
+    code = spark._jvm.PythonSQLUtils.explainString(checked._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
+    assert sizes and all(0 < size <= 8000 for size in sizes), sizes
