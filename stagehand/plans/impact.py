@@ -39,25 +39,30 @@ def load_impact(
     for feed in feeds:
         values = F.array(*(F.col(name).cast("string") for name, _ in feed.columns)).alias("state")
         rows = typed_records(records, feed).join(files.select("object_id", "load"), "object_id")
-        before = tables[feed.table].select("id", F.lit(0).alias("load"), F.col("load_row_number").alias("row"), values)
+        # Of a row without a number nobody can say that it is an id's last one, so its values count for nothing.
+        known = F.when(F.col("load_row_number").isNotNull(), values).alias("state")
+        before = tables[feed.table].select("id", F.lit(0).alias("load"), F.col("load_row_number").alias("row"), known)
         snapshots.append(rows.select("id", "load", F.col("record_number").alias("row"), values).unionByName(before).withColumn("target_table", F.lit(feed.table)))
-    last = reduce(DataFrame.unionByName, snapshots).groupBy("target_table", "load", "id")
-    last = materialise(last.agg(F.count("*").alias("rows"), F.max_by("state", "row").alias("state")), "load-states")
-    sizes = last.groupBy("target_table", "load").agg(F.sum("rows").alias("rows"))
 
-    seen = Window.partitionBy("target_table", "id").orderBy("load")
-    ids = last.where("id is not null").select(
-        "target_table", "load", "state", F.lag("load").over(seen).alias("prior"), F.lag("state").over(seen).alias("was"), F.lead("load").over(seen).alias("next")
+    # Rows without an id are only counted, so they are dealt out and need not meet in one task.
+    rows = reduce(DataFrame.unionByName, snapshots).withColumn("part", F.when(F.col("id").isNull(), F.xxhash64("load", "row")))
+    seen = Window.partitionBy("target_table", "id", "part").orderBy("load", "row")
+    rows = rows.withColumn("next", F.lead("load").over(seen))
+    last = F.col("id").isNotNull() & F.coalesce(F.col("next") > F.col("load"), F.lit(True))
+    rows = rows.withColumn("last", F.when(last, F.struct("load", "state")))
+    rows = rows.withColumn("prior", F.last("last", ignorenulls=True).over(seen.rowsBetween(Window.unboundedPreceding, -1)))
+    stayed = F.coalesce(F.col("prior.load") == F.col("load") - 1, F.lit(False))
+    kind = F.when(~stayed, "added").when(F.col("prior.state") == F.col("state"), "same").otherwise("changed")
+    rows = rows.select("target_table", "load", F.when(F.col("last").isNotNull(), kind).alias("kind"), F.coalesce(F.col("next") == F.col("load") + 1, F.lit(False)).alias("stays"))
+    counts = rows.groupBy("target_table", "load").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("kind").isNotNull() & ~F.col("stays")).alias("leaving"),
+        *(F.count_if(F.col("kind") == k).alias(f"ids_{k}") for k in ("added", "changed", "same")),
     )
-    stayed = F.coalesce(F.col("prior") == F.col("load") - 1, F.lit(False))
-    kind = F.when(~stayed, "added").when(F.col("was") == F.col("state"), "same").otherwise("changed")
-    gone = F.when(F.coalesce(F.col("next") > F.col("load") + 1, F.lit(True)), F.struct((F.col("load") + 1).alias("load"), F.lit("removed").alias("kind")))
-    events = ids.select("target_table", F.explode(F.array_compact(F.array(F.struct("load", kind.alias("kind")), gone))).alias("e"))
-    counts = events.groupBy("target_table", F.col("e.load").alias("load")).agg(
-        *(F.count_if(F.col("e.kind") == k).alias(f"ids_{k}") for k in ("added", "removed", "changed", "same"))
-    )
-    before = sizes.select("target_table", (F.col("load") + 1).alias("load"), F.col("rows").alias("rows_before"))
-    out = files.join(before, ["target_table", "load"], "left").join(sizes, ["target_table", "load"], "left").join(counts, ["target_table", "load"], "left")
+    counts = materialise(counts, "load-counts")
+    # What a snapshot's successor lacks was removed by the successor's load.
+    before = counts.select("target_table", (F.col("load") + 1).alias("load"), F.col("rows").alias("rows_before"), F.col("leaving").alias("ids_removed"))
+    out = files.join(before, ["target_table", "load"], "left").join(counts, ["target_table", "load"], "left")
     numbers = {"rows_before": "rows_before", "rows_after": "rows", **{f"ids_{k}": f"ids_{k}" for k in ("added", "removed", "changed", "same")}}
     return out.select(
         "event_id", "record_pos", "target_table", "object_id", "replaced_object_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in numbers.items())

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from stagehand.functions.routing import DEFAULT_FEEDS, feed_for
 from stagehand.operators.inference import infer_file_columns
 from stagehand.operators.multiline import load_multiline_files, multiline_records
+from stagehand.plans import impact
 from stagehand.plans.clean import REJECTED, publish_clean_tables
 from stagehand.plans.history import employee_history
 from stagehand.plans.impact import load_impact
 from stagehand.plans.ingest import LoadRun, ingest_batch
 from stagehand.plans.reports import hires_by_quarter
 from stagehand.plans.withdrawal import current_files, withdraw_files
+from stagehand.session import materialise
 from stagehand.sinks.curated import SCHEMA, CuratedTable
 from stagehand.sinks.snapshots import SnapshotStore
 from stagehand.sources.tables import STAGE_SCHEMAS, read_stage
@@ -107,6 +109,21 @@ def test_load_impact_equals_comparing_neighbours(spark, loads):
     assert [tuple(r)[3:] for r in got] == want
 
 
+def test_load_impact_writes_a_row_per_load_not_per_id(spark, loads, monkeypatch):
+    load, stage, listing, lines = loads
+    written = []
+
+    def spied(df, *args, **kwargs):
+        written.append(materialise(df, *args, **kwargs))
+        return written[-1]
+
+    monkeypatch.setattr(impact, "materialise", spied)
+    load_impact(load(), read_stage(spark, stage), listing, lines)
+    # The three stage tables as given, where they have rows, and five loads.
+    assert written and all(table.count() <= 8 for table in written)
+    assert not any({"id", "state"} & set(table.columns) for table in written)
+
+
 def test_withdrawing_together_or_one_by_one_is_the_same(spark, loads):
     load, _, listing, lines = loads
     results = []
