@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagehand.functions.routing import DEFAULT_FEEDS, Feed, column_kinds
+from stagehand.operators import content
 from stagehand.plans import ingest as I
-from stagehand.plans.landing import ingested, curated_hires_upsert, dimension_snapshot_diff
+from stagehand.plans.landing import ingested, curated_hires_upsert, dimension_snapshot_diff, passing_hire_rows
 from stagehand.sinks.history import append_once
 
 LISTING = "object_id bigint, bucket string, object_key string, sequencer string, uploaded_at timestamp_ntz"
@@ -170,6 +171,23 @@ def test_curated_upsert_history_and_diff(spark):
     assert diff == {1: "same", 2: "renamed", 3: "removed", 4: "added"}
 
 
+def test_hire_files_are_judged_and_typed_from_one_table_of_line_facts(spark, monkeypatch):
+    contents = [
+        b"\xef\xbb\xbf1,a,2021-01-01T00:00:00Z,1,1\r\n\r\n,no id,,,\n1,a,,,",  # byte order mark, CRs, blank line, no id, repeated id
+        b"2,b,,,\nx,bad id,,,",
+        b"3,\xff,,,",
+        b"",
+        b"\n\n4,d",
+    ]
+    up = dt.datetime(2021, 6, 1)
+    listing, lines = _landing(spark, [(k, f"stage/hired_employees_{k}.csv", c, up) for k, c in enumerate(contents)] + [(9, "stage/jobs_9.csv", b"5,e", up)])
+    kept, cut = [], content.cut_lineage
+    monkeypatch.setattr(content, "cut_lineage", lambda df: kept.append(df) or cut(df))
+    rows = passing_hire_rows(listing, lines).select("object_id", "record_number", "id", "employee_name", "job_id")
+    assert sorted(map(tuple, rows.collect())) == [(0, 1, 1, "a", 1), (0, 2, None, "no id", None), (0, 3, 1, "a", None), (4, 1, 4, "d", None)]
+    assert len(kept) == 1
+
+
 def test_out_of_order_loads_match_brute_force(spark, sf001):
     run = ingested(spark, sf001, "out_of_order_test", CLOCK)
     arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet")
