@@ -59,24 +59,33 @@ class CuratedTable:
         may arrive in any order.  Rows without an id are ignored.  A batch that is
         merged again finds its work done and returns the same changes.
         """
-        changes = self._batch("changes", batch_id)
+        changes, data = self._batch("changes", batch_id), self._batch("data", batch_id)
+        row = F.struct(*_COLUMNS)
         if not is_complete(self.spark, self._batch("commits", batch_id)):
-            order = F.struct(*ORDER)
-            newest = updates.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(F.struct(*_COLUMNS), order).alias("new"))
-            files, row = self.files(), F.struct(*_COLUMNS)
+            newest = updates.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(row, F.struct(*ORDER)).alias("new"))
             bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int").alias("bucket")
-            both = newest.join(self.read().select("id", row.alias("old")), "id", "left")
-            later = F.struct(*(F.col(f"new.{c}") for c in ORDER)) > F.struct(*(F.col(f"old.{c}") for c in ORDER))
-            won = both.where(F.col("old").isNull() | later).select("id", "old", "new", bucket)
-            won.write.mode("overwrite").parquet(changes)
-            won = self.spark.read.parquet(changes)
-            touched = sorted(r["bucket"] for r in won.select("bucket").distinct().collect())
-            rows = won.select("new.*", "bucket")
-            if held := [files[b] for b in touched if b in files]:
-                kept = self.spark.read.schema(SCHEMA).parquet(*held).join(won.select("id"), "id", "left_anti")
-                rows = rows.unionByName(kept.select("*", bucket))
-            data = self._batch("data", batch_id)
+            if files := self.files():
+                both = newest.join(self.read().select("id", row.alias("old")), "id", "left")
+                later = F.struct(*(F.col(f"new.{c}") for c in ORDER)) > F.struct(*(F.col(f"old.{c}") for c in ORDER))
+                won = both.where(F.col("old").isNull() | later).select("id", "old", "new", bucket)
+                won.write.mode("overwrite").parquet(changes)
+                won = self.spark.read.parquet(changes)
+                touched = [r["bucket"] for r in won.select("bucket").distinct().collect()]
+                rows = won.select("new.*", "bucket")
+                if held := [files[b] for b in touched if b in files]:
+                    kept = self.spark.read.schema(SCHEMA).parquet(*held).join(won.select("id"), "id", "left_anti")
+                    rows = rows.unionByName(kept.select("*", bucket))
+            else:  # an empty table: every row is new, so the data are the changes
+                rows = newest.select("new.*", bucket)
             rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
-            entries = [(b, f"{data}/bucket={b}", batch_id) for b in touched]
+            entries = [(b, f"{data}/bucket={b}", batch_id) for b in self._written(data)]
             self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("overwrite").json(self._batch("commits", batch_id))
-        return self.spark.read.parquet(changes).select("old", "new")
+        if is_complete(self.spark, changes):
+            return self.spark.read.parquet(changes).select("old", "new")
+        return self.spark.read.schema(SCHEMA).parquet(data).select(F.when(F.lit(False), row).alias("old"), row.alias("new"))
+
+    def _written(self, data: str) -> list[int]:
+        """The buckets that have rows in the folder ``data``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(data)
+        names = [s.getPath().getName() for s in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)]
+        return sorted(int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket="))

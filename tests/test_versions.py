@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import os
 import random
 import tempfile
 
@@ -181,6 +182,20 @@ def test_curated_report_is_the_same_in_any_order(spark):
     assert table.read().count() == len(results[0][1])
 
 
+def test_first_merge_writes_the_rows_once(spark):
+    root = _fresh("curated")
+    table = CuratedTable(spark, root, 4)
+    assert table.merge(_updates(spark, []), 0).count() == table.read().count() == 0
+    start = [(1, 1, None, 1), (1, 2, None, 2), (None, 1, None, 3), (2, 1, None, 4), (2, 1, None, 4)]
+    for _ in range(2):  # a repeated batch returns the same changes
+        changed = table.merge(_updates(spark, start), 1)
+        assert sorted((r.old, r.new.id, r.new.department_id) for r in changed.collect()) == [(None, 1, 2), (None, 2, 1)]
+    assert not os.path.exists(f"{root}/changes")
+    later = table.merge(_updates(spark, [(2, 3, 0, 1), (3, 3, 0, 2)]), 2)
+    assert {(r.old and r.old.department_id, r.new.id) for r in later.collect()} == {(1, 2), (None, 3)}
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+
+
 def test_inferred_columns(spark):
     contents = [b"code,price,when\n1,2.5,2021-01-01 10:00:00\n2,3,2021-01-01T10:00:00Z,x", b"a,b\nc,d", b'1,"open\n2"', b"5,NA\n7.0,", b"name\n\n1"]
     listing, lines = _landing(spark, [(k, f"any/{k}", c, DAY) for k, c in enumerate(contents)])
