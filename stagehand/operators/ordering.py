employee_history: pass one row per slice to the neighbouring slice

Symptom: Comparing each statement about an employee with the one before sent
a second table of nearly the same size through several shuffles.
Evidence: On 0.03 GB the query wrote 632 MB of shuffle and read 807 MB. To find
neighbours across slices, it made a row per employee and slice, then shuffled
and joined these by employee. Where the plan broadcast them, that table grew
with the number of employees.
Fix: Slices follow one order over all employees, so only the outermost row of
the slice beside can be a neighbour. One row per slice is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1097 -> 864 s, shuffle 6.29 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.47 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 410 -> 338 MB; at 6 GB of input CPU 4592 -> 3438 s, shuffle 38.66 -> 19.26 GB, spill 0.52 -> 0.00 GB, read 11.09 -> 9.13 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 988 -> 705 MB; with hot keys, at 1 GB of input CPU 1087 -> 932 s, shuffle 6.29 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.47 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 410 -> 338 MB.

@@ -114,8 +114,12 @@ def neighbour(
     s = _sliced(df, group_cols, [F.col(o) for o in order], slices)
     shift, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     inside = shift(value).over(Window.partitionBy(*group_cols, "_slice").orderBy(*order))
-    s = s.withColumn("_inside", inside)
-    edges = s.groupBy(*group_cols, "_slice").agg(outermost(value, F.struct(*order)).alias("_edge"))
-    across = shift("_edge").over(Window.partitionBy(*group_cols).orderBy("_slice"))
-    out = _join_slices(s, edges.select(*group_cols, "_slice", across.alias("_across")), group_cols)
-    return out.withColumn(name, F.coalesce("_inside", "_across")).drop("_inside", "_across", "_slice")
+    # Slices run on through all groups, so only the outermost row of the slice
+    # beside can be a neighbour from outside: one row per slice is passed on.
+    edge = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], value.alias("_value"))
+    edges = s.groupBy("_slice").agg(outermost(edge, F.struct(*group_cols, *order)).alias("_edge"))
+    across = edges.select("_slice", shift("_edge").over(Window.orderBy("_slice")).alias("_across"))
+    same = [F.col(g).eqNullSafe(F.col(f"_across._g{i}")) for i, g in enumerate(group_cols)]
+    outside = F.when(reduce(lambda a, b: a & b, same, F.lit(True)), F.col("_across._value"))
+    out = s.withColumn("_inside", inside).join(F.broadcast(across), "_slice")
+    return out.withColumn(name, F.coalesce("_inside", outside)).drop("_inside", "_across", "_slice")

@@ -1,11 +1,11 @@
-"""Positions and running maxima over range slices equal their one-window definitions."""
+"""Positions, running maxima and neighbours over range slices equal their one-window definitions."""
 
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stagehand.operators.ordering import max_before, positions
+from stagehand.operators.ordering import max_before, neighbour, positions
 from tests.helpers import spark_rows
 
 
@@ -50,6 +50,23 @@ def test_max_before_equals_window(spark):
         assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
+def test_neighbour_equals_lag_and_lead(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    value, w = F.struct("v", "t"), Window.partitionBy("g").orderBy("t", "id")
+    for following, shift in ((False, F.lag), (True, F.lead)):
+        want = df.withColumn("beside", shift(value).over(w)).select("id", "g", "t", "v", "beside.*")
+        for slices in (1, 3, 16, 300):
+            got = neighbour(df, ["g"], ["t", "id"], value, "beside", following, slices)
+            assert spark_rows(got.select("id", "g", "t", "v", "beside.*")) == spark_rows(want)
+    assert neighbour(df.limit(0), ["g"], ["t", "id"], value, "beside").count() == 0
+
+
+def test_neighbour_sends_rows_by_group_once(spark):
+    got = neighbour(spark.createDataFrame(_rows(), SCHEMA), ["g"], ["t", "id"], F.struct("v"), "beside")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(g#") == 1
+
+
 def test_no_row_is_lost_beside_an_unused_wide_column(spark):
     rows = spark.range(30_000).select(
         (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"), F.repeat(F.col("id").cast("string"), 20).alias("text")
